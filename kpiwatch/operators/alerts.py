@@ -116,7 +116,8 @@ def _next_after(alerts: DataFrame, gap_us: int) -> DataFrame:
     same_day = both.withColumn("_next", F.min(F.when(F.col("_kind") == 0, F.col("_t"))).over(w)).filter(
         F.col("_kind") == 1
     )
-    firsts = targets.withColumn(BUCKET, day(F.col("_t"))).groupBy("site_id", BUCKET).agg(F.min("_t").alias("_first"))
+    # Every bucket that holds a probe or a target, with its first target (if any).
+    firsts = both.groupBy("site_id", BUCKET).agg(F.min(F.when(F.col("_kind") == 0, F.col("_t"))).alias("_first"))
     wf = Window.partitionBy("site_id").orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
     later = firsts.withColumn("_later", F.min("_first").over(wf)).select("site_id", BUCKET, "_later")
     return same_day.join(later, on=["site_id", BUCKET], how="left").select(
