@@ -127,7 +127,7 @@ def drop_helpers(df: DataFrame) -> DataFrame:
 
 
 def with_streak(df: DataFrame, keys: list[str], order: list[str], flag: Column, name: str = "streak",
-                bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                bucket_seconds: int = DAY_SECONDS, keep_position: bool = False) -> DataFrame:
     """Add ``name``: the number of consecutive rows with ``flag`` true ending at each row.
 
     A row with a false or null flag has streak 0. Gaps in time do not break a streak;
@@ -151,4 +151,6 @@ def with_streak(df: DataFrame, keys: list[str], order: list[str], flag: Column,
     pos = F.col("_offset") + F.col(LOCAL)
     last_unflagged = F.coalesce(F.col("_offset") + F.col("_last_unflagged_local"), F.col("_carry"))
     out = out.withColumn(name, F.when(F.col("_flag"), pos - last_unflagged).otherwise(F.lit(0)).cast("int"))
+    if keep_position:
+        out = out.withColumn(POS, pos.cast("long"))
     return out.drop("_flag", "_last_unflagged_local", "_offset", "_carry", BUCKET, LOCAL, COUNT)
