@@ -82,7 +82,8 @@ def sequence_features(df: DataFrame, build, depth: int = 12, bucket_seconds: int
     return drop_helpers(rows.withColumns(exprs).filter(~F.col(HALO)))
 
 
-def calendar_exprs(ts: Column = F.col("timestamp")) -> dict:
+def calendar_exprs(ts: Column | None = None) -> dict:
+    ts = ts if ts is not None else F.col("timestamp")
     h = F.hour(ts) + F.minute(ts) / F.lit(60.0)
     d = F.weekday(ts)
     two_pi = 2.0 * math.pi
