@@ -77,13 +77,13 @@ def forest_batch_score(df: DataFrame, raw: str = "raw", scale: str = "outlier")
     outliers apart instead of saturating them. The batch extremes come from a one-row
     aggregate joined back as a broadcast.
     """
-    stats = df.agg(F.min(raw).alias("_m"), F.max(raw).alias("_M"))
+    stats = df.agg(F.min(raw).alias("_rmin"), F.max(raw).alias("_rmax"))
     joined = df.crossJoin(F.broadcast(stats))
     if scale == "minmax":
-        s = F.coalesce(F.try_divide(F.col("_M") - F.col(raw), F.col("_M") - F.col("_m")), F.lit(0.0))
+        s = F.coalesce(F.try_divide(F.col("_rmax") - F.col(raw), F.col("_rmax") - F.col("_rmin")), F.lit(0.0))
     else:
-        s = (-F.col(raw) - F.col("_m")) / (-F.col("_m") + F.lit(1e-6))
-    return joined.withColumn("if_score", rint(clip(s, 0.0, 1.0), 4)).drop("_m", "_M")
+        s = (-F.col(raw) - F.col("_rmin")) / (-F.col("_rmin") + F.lit(1e-6))
+    return joined.withColumn("if_score", rint(clip(s, 0.0, 1.0), 4)).drop("_rmin", "_rmax")
 
 
 def forest_online_score(raw: Column, threshold: float = ANOMALY_THRESHOLD) -> dict[str, Column]:

@@ -28,9 +28,8 @@ def zone_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_geojson(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One polygon map feature (GeoJSON text) per alerting zone."""
-    zones = SP.active_zones(zone_impact(spark, base_dir))
-    return SP.zone_geojson(zones, raw(spark, base_dir, "cell_sites"))
+    """One polygon map feature (GeoJSON text) per zone."""
+    return SP.zone_geojson(zone_impact(spark, base_dir), raw(spark, base_dir, "cell_sites"))
 
 
 def write_zones(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
@@ -38,7 +37,9 @@ def write_zones(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, s
     zones_path = os.path.join(out_dir, "anomaly_zones")
     features_path = os.path.join(out_dir, "anomaly_zones_geojson")
     write_table(zone_impact(spark, base_dir), zones_path)
-    zone_geojson(spark, base_dir).select("feature").write.mode("overwrite").text(features_path)
+    alerting = SP.active_zones(zone_impact(spark, base_dir))
+    SP.zone_geojson(alerting, raw(spark, base_dir, "cell_sites")).select("feature").write.mode("overwrite").text(
+        features_path)
     return {"zones": zones_path, "features": features_path}
 
 
