@@ -24,49 +24,115 @@ ZSCORE_BASELINE_MIN = 60
 PEER_KPIS = ["rsrq_avg", "throughput_mbps", "latency_ms"]
 
 
-def rolling_exprs(w: Window, cols: list[str], windows_min=ROLLING_WINDOWS_MIN, interval_min=INTERVAL_MIN) -> dict:
-    """``{c}_rmean_{m}``, ``_rstd_``, ``_rmin_``, ``_rmax_`` over the last ``m // interval`` rows, r4."""
+def lag_name(c: str, k: int) -> str:
+    return f"{c}__lag{k}"
+
+
+def with_lags(df: DataFrame, cols: list[str], depth: int, bucket_seconds: int = DAY_SECONDS,
+              only: list[int] | None = None) -> DataFrame:
+    """Add ``{c}__lag{k}`` for k = 1..depth (or the lags in ``only``): the value k readings earlier.
+
+    Lags are offset window functions computed per (site, day) bucket with a ``depth``-row
+    halo, so they equal whole-site lags. Rolling statistics are then plain arithmetic
+    over these columns, inside generated code, instead of sliding-frame aggregates that
+    re-aggregate the frame for every row.
+    """
+    ks = sorted(only) if only else list(range(1, depth + 1))
+
+    def build(w: Window) -> dict:
+        return {lag_name(c, k): F.lag(F.col(c).cast("double"), k).over(w) for c in cols for k in ks}
+
+    return sequence_features(df, build, depth=depth, bucket_seconds=bucket_seconds)
+
+
+def drop_lags(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if "__lag" in c])
+
+
+def history(c: str, depth: int) -> list[Column]:
+    """``[x, lag 1, ..., lag depth]`` of a column with lag columns present, newest first."""
+    return [F.col(c).cast("double")] + [F.col(lag_name(c, k)) for k in range(1, depth + 1)]
+
+
+def with_frame_stats(df: DataFrame, cols: list[str], sizes: list[int]) -> DataFrame:
+    """Add ``{c}__n{s}``, ``__mean{s}``, ``__std{s}``, ``__min{s}``, ``__max{s}`` over the last s rows.
+
+    Only non-null values count. Sums run oldest first, the order a trailing frame is
+    aggregated in; the sample deviation uses the two-pass formula and is null below 2 values.
+    """
+    first = {}
+    for c in cols:
+        for size in sizes:
+            xs = history(c, size - 1)
+            present = [F.when(x.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for x in xs]
+            n = sum(present[1:], present[0])
+            ordered = list(reversed(xs))
+            total = F.coalesce(ordered[0], F.lit(0.0))
+            for x in ordered[1:]:
+                total = total + F.coalesce(x, F.lit(0.0))
+            first[f"{c}__n{size}"] = n
+            first[f"{c}__mean{size}"] = F.when(n > 0, total / n)
+            first[f"{c}__min{size}"] = F.least(*xs) if size > 1 else xs[0]
+            first[f"{c}__max{size}"] = F.greatest(*xs) if size > 1 else xs[0]
+    df = df.withColumns(first)
+    second = {}
+    for c in cols:
+        for size in sizes:
+            mean = F.col(f"{c}__mean{size}")
+            sq = [F.coalesce((x - mean) * (x - mean), F.lit(0.0)) for x in reversed(history(c, size - 1))]
+            n = F.col(f"{c}__n{size}")
+            second[f"{c}__std{size}"] = F.when(n > 1, F.sqrt(sum(sq[1:], sq[0]) / (n - 1)))
+    return df.withColumns(second)
+
+
+def drop_stats(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if "__" in c])
+
+
+def add_rolling_stats(df: DataFrame, cols: list[str], windows_min=ROLLING_WINDOWS_MIN,
+                      interval_min=INTERVAL_MIN) -> DataFrame:
+    """``{c}_rmean_{m}``, ``_rstd_``, ``_rmin_``, ``_rmax_`` over the last ``m // interval`` rows, r4.
+
+    Needs lag columns (:func:`with_lags`). Partial frames at a site's start count; the
+    deviation is 0 with fewer than 2 values.
+    """
+    sizes = {m: m // interval_min for m in windows_min if m // interval_min >= 1}
+    df = with_frame_stats(df, cols, sorted(set(sizes.values())))
     out = {}
-    for m in windows_min:
-        n = m // interval_min
-        if n < 1:
-            continue
-        f = w.rowsBetween(-(n - 1), 0)
-        for c in cols:
-            x = F.col(c).cast("double")
-            out[f"{c}_rmean_{m}"] = rint(F.avg(x).over(f), 4)
-            out[f"{c}_rstd_{m}"] = rint(F.coalesce(F.stddev_samp(x).over(f), F.lit(0.0)), 4)
-            out[f"{c}_rmin_{m}"] = rint(F.min(x).over(f), 4)
-            out[f"{c}_rmax_{m}"] = rint(F.max(x).over(f), 4)
-    return out
+    for c in cols:
+        for m, size in sizes.items():
+            out[f"{c}_rmean_{m}"] = rint(F.col(f"{c}__mean{size}"), 4)
+            out[f"{c}_rstd_{m}"] = rint(F.coalesce(F.col(f"{c}__std{size}"), F.lit(0.0)), 4)
+            out[f"{c}_rmin_{m}"] = rint(F.col(f"{c}__min{size}"), 4)
+            out[f"{c}_rmax_{m}"] = rint(F.col(f"{c}__max{size}"), 4)
+    return df.withColumns(out)
 
 
-def diff_exprs(w: Window, cols: list[str], lags=DIFF_LAGS) -> dict:
+def add_diffs(df: DataFrame, cols: list[str], lags=DIFF_LAGS) -> DataFrame:
     """``{c}_diff_{k}``: value minus the value ``k`` rows earlier; 0 when either is missing; r4."""
-    return {
-        f"{c}_diff_{k}": rint(F.coalesce(F.col(c).cast("double") - F.lag(F.col(c).cast("double"), k).over(w),
-                                         F.lit(0.0)), 4)
-        for c in cols
-        for k in lags
-    }
+    return df.withColumns({
+        f"{c}_diff_{k}": rint(F.coalesce(F.col(c).cast("double") - F.col(lag_name(c, k)), F.lit(0.0)), 4)
+        for c in cols for k in lags
+    })
 
 
-def zscore_exprs(w: Window, cols: list[str], baseline_min=ZSCORE_BASELINE_MIN, interval_min=INTERVAL_MIN) -> dict:
+def add_zscores(df: DataFrame, cols: list[str], baseline_min=ZSCORE_BASELINE_MIN,
+                interval_min=INTERVAL_MIN) -> DataFrame:
     """``{c}_zscore`` against the trailing baseline rows (current included), clipped to ±6, r3.
 
     A null or zero deviation counts as 1; a window whose values are all equal has zero
-    deviation by definition, whatever rounding the running sums carry.
+    deviation by definition, whatever rounding the sums carry.
     """
-    n = max(1, baseline_min // interval_min)
-    f = w.rowsBetween(-(n - 1), 0)
+    size = max(1, baseline_min // interval_min)
+    if f"{cols[0]}__std{size}" not in df.columns:
+        df = with_frame_stats(df, cols, [size])
     out = {}
     for c in cols:
-        x = F.col(c).cast("double")
-        sd = F.stddev_samp(x).over(f)
-        flat = F.min(x).over(f) == F.max(x).over(f)
+        sd = F.col(f"{c}__std{size}")
+        flat = F.col(f"{c}__min{size}") == F.col(f"{c}__max{size}")
         sd = F.when(sd.isNull() | (sd == 0) | flat, F.lit(1.0)).otherwise(sd)
-        out[f"{c}_zscore"] = rint(clip((x - F.avg(x).over(f)) / sd, -6.0, 6.0), 3)
-    return out
+        out[f"{c}_zscore"] = rint(clip((F.col(c).cast("double") - F.col(f"{c}__mean{size}")) / sd, -6.0, 6.0), 3)
+    return df.withColumns(out)
 
 
 def sequence_features(df: DataFrame, build, depth: int = 12, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -116,12 +182,10 @@ def composite_exprs(cols: set[str], rmean30: Column | None = None) -> dict:
 
 
 def composite_features(r: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Add the four composite features; the RSRQ half-hour mean needs a 6-row halo."""
-    def build(w: Window) -> dict:
-        rmean30 = rint(F.avg(F.col("rsrq_avg")).over(w.rowsBetween(-5, 0)), 4)
-        return composite_exprs(set(r.columns), rmean30)
-
-    return sequence_features(r, build, depth=6, bucket_seconds=bucket_seconds)
+    """Add the four composite features; the RSRQ half-hour mean needs the 5 previous readings."""
+    df = with_frame_stats(with_lags(r, ["rsrq_avg"], 5, bucket_seconds), ["rsrq_avg"], [6])
+    df = df.withColumns(composite_exprs(set(r.columns), rint(F.col("rsrq_avg__mean6"), 4)))
+    return drop_stats(df)
 
 
 def cell_peer_features(df: DataFrame, cell: str = "h3_r8", cols=PEER_KPIS) -> DataFrame:
