@@ -150,22 +150,47 @@ def latest_per_site(raw: DataFrame, cols=KPIS) -> DataFrame:
     return raw.groupBy("site_id").agg(F.max("timestamp").alias("last_timestamp"), *exprs)
 
 
+def interpolated_quantiles(long: DataFrame, group: list[str], value: str, qs: dict[str, float]) -> DataFrame:
+    """Linearly interpolated quantiles per group, with the same arithmetic as NumPy's ``percentile``.
+
+    The two order statistics around each position are picked by rank within the group and
+    combined as ``a + t (b - a)`` below the midpoint and ``b - (1 - t)(b - a)`` from it on.
+    Groups here are bounded (one value per site), so ranking them is a bounded sort.
+    """
+    w = Window.partitionBy(*group).orderBy(value)
+    ranked = long.withColumn("_i", F.row_number().over(w) - 1).withColumn(
+        "_n", F.count(F.lit(1)).over(Window.partitionBy(*group)))
+    picks = []
+    for name, q in qs.items():
+        pos = F.lit(q) * (F.col("_n") - 1)
+        picks += [F.max(F.when(F.col("_i") == F.floor(pos), F.col(value))).alias(f"_a_{name}"),
+                  F.max(F.when(F.col("_i") == F.ceil(pos), F.col(value))).alias(f"_b_{name}"),
+                  F.max(pos - F.floor(pos)).alias(f"_t_{name}")]
+    agg = ranked.groupBy(*group).agg(*picks)
+    out = {}
+    for name in qs:
+        a, b, t = F.col(f"_a_{name}"), F.col(f"_b_{name}"), F.col(f"_t_{name}")
+        out[name] = F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
+    return agg.select(*group, *[v.alias(k) for k, v in out.items()])
+
+
 def latest_kpi_summary(latest: DataFrame, cols=KPIS) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each KPI's latest per-site values; r3."""
     long = latest.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("kpi"), F.col(c).cast("double").alias("x")) for c in cols])).alias("_k")).select("_k.*")
-    q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = long.filter(F.col("x").isNotNull()).groupBy("kpi").agg(
+        F.struct(F.lit(c).alias("kpi"), F.col(c).cast("double").alias("x")) for c in cols])).alias("_k")).select(
+        "_k.*").filter(F.col("x").isNotNull())
+    agg = long.groupBy("kpi").agg(
         F.count(F.lit(1)).alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), q.alias("_q"), F.max("x").alias("max"),
+        F.min("x").alias("min"), F.max("x").alias("max"),
     )
+    quart = interpolated_quantiles(long, ["kpi"], "x", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
     all_kpis = latest.sparkSession.createDataFrame([(c,) for c in cols], "kpi string")
-    out = all_kpis.join(agg, on="kpi", how="left")
+    out = all_kpis.join(agg, on="kpi", how="left").join(quart, on="kpi", how="left")
     return out.select(
         "kpi", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         rint("mean", 3).alias("mean"), rint("std", 3).alias("std"), rint("min", 3).alias("min"),
-        rint(F.col("_q")[0], 3).alias("q25"), rint(F.col("_q")[1], 3).alias("q50"),
-        rint(F.col("_q")[2], 3).alias("q75"), rint("max", 3).alias("max"),
+        rint("q25", 3).alias("q25"), rint("q50", 3).alias("q50"), rint("q75", 3).alias("q75"),
+        rint("max", 3).alias("max"),
     )
 
 

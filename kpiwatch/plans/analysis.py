@@ -387,12 +387,23 @@ LATEST_PER_SITE_SQL = "SELECT site_id, max(\"timestamp\") AS last_timestamp, " +
     f"FILTER (WHERE {_NAN_KPI[c]} IS NOT NULL) AS {c}" for c in KPIS
 ) + " FROM kpi_readings GROUP BY site_id"
 
+def _np_quantile(q: float) -> str:
+    """Quantile with NumPy's linear interpolation arithmetic, over ranked values ``x`` (0-based ``i``)."""
+    pos = f"({q} * (n - 1))"
+    a = f"max(CASE WHEN i = floor({pos}) THEN x END)"
+    b = f"max(CASE WHEN i = ceil({pos}) THEN x END)"
+    t = f"max({pos} - floor({pos}))"
+    return f"CASE WHEN {t} >= 0.5 THEN {b} - ({b} - {a}) * (1.0 - {t}) ELSE {a} + ({b} - {a}) * {t} END"
+
+
 LATEST_KPI_SUMMARY_SQL = "WITH lp AS (" + LATEST_PER_SITE_SQL + "),\nlg AS (" + " UNION ALL ".join(
-    f"SELECT '{c}' AS kpi, {c}::DOUBLE AS x FROM lp" for c in KPIS) + f""")
+    f"SELECT '{c}' AS kpi, {c}::DOUBLE AS x FROM lp WHERE {c} IS NOT NULL" for c in KPIS) + f"""),
+rk AS (SELECT kpi, x, row_number() OVER (PARTITION BY kpi ORDER BY x) - 1 AS i, count(*) OVER (PARTITION BY kpi) AS n
+       FROM lg)
 SELECT kpi, count(x)::BIGINT AS count, {_r("avg(x)", 3)} AS mean, {_r("stddev_samp(x)", 3)} AS std,
-       {_r("min(x)", 3)} AS min, {_r("quantile_cont(x, 0.25)", 3)} AS q25, {_r("quantile_cont(x, 0.5)", 3)} AS q50,
-       {_r("quantile_cont(x, 0.75)", 3)} AS q75, {_r("max(x)", 3)} AS max
-FROM lg GROUP BY kpi"""
+       {_r("min(x)", 3)} AS min, {_r(_np_quantile(0.25), 3)} AS q25, {_r(_np_quantile(0.5), 3)} AS q50,
+       {_r(_np_quantile(0.75), 3)} AS q75, {_r("max(x)", 3)} AS max
+FROM rk GROUP BY kpi"""
 
 SITE_OVERLAY_SQL = "WITH " + SCORED_READINGS_CTE + """,
 busy AS (SELECT site_id FROM r GROUP BY site_id ORDER BY count(*) DESC, site_id LIMIT 1)
