@@ -236,3 +236,22 @@ def sliding_sequences(r: DataFrame, cols=KPIS, length: int = 12, bucket_seconds:
     out = sequence_features(r.select("site_id", "timestamp", *cols), build, depth=length - 1,
                             bucket_seconds=bucket_seconds)
     return out.filter(F.size("seq") == F.lit(length * len(cols))).select("site_id", "timestamp", "seq")
+
+
+# Columns that are never model features: keys, labels, coordinates and cell ids.
+NON_FEATURES = {"site_id", "timestamp", "is_anomaly", "anomaly_type", "latitude", "longitude", "h3_r8", "h3_r7",
+                "cluster_id", "reading_date", "ingested_at"}
+
+
+def select_features(df: DataFrame, wanted: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Model inputs: the wanted columns that exist (or every numeric non-key column), nulls as 0.
+
+    Returns the projected frame (keys kept) and the feature names used; wanted names that do
+    not exist are reported back by their absence from that list.
+    """
+    numeric = [f.name for f in df.schema.fields
+               if f.dataType.typeName() in ("double", "float", "integer", "long", "short")
+               and f.name not in NON_FEATURES]
+    names = [c for c in wanted if c in df.columns] if wanted is not None else numeric
+    keys = [c for c in ("site_id", "timestamp", "is_anomaly") if c in df.columns]
+    return df.select(*keys, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names]), names
