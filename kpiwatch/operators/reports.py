@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kpiwatch.config import ANOMALY_THRESHOLD, INTERVAL_MIN, KPI_LEVELS, KPIS
 from kpiwatch.functions.numeric import clip, nan_to_null, rint
 from kpiwatch.operators.enrich import dedupe_labels
+from kpiwatch.operators.quantiles import exact_quantiles
 from kpiwatch.operators.sequence import POS, with_streak
 
 
@@ -119,20 +120,20 @@ def kpi_distribution(df: DataFrame, cols=KPIS, label: str = "is_anomaly", bins:
                      exact: bool = True, accuracy: int = 100_000) -> DataFrame:
     """Per KPI and label: values clipped to the group's 1st and 99th percentiles, then a histogram.
 
-    ``exact=False`` uses ``percentile_approx`` with the given accuracy for inputs whose
-    distinct values are too many for an exact percentile.
+    Percentiles are exact and interpolated (see :mod:`kpiwatch.operators.quantiles`);
+    ``exact=False`` takes ``percentile_approx`` with the given accuracy instead.
     """
     long = df.select(F.col(label).cast("int").alias(label), F.explode(F.array(*[
         F.struct(F.lit(c).alias("kpi"), F.col(c).cast("double").alias("x")) for c in cols])).alias("_k")).select(
         label, "_k.kpi", "_k.x")
     if exact:
-        pct = F.percentile(F.col("x"), F.array(F.lit(0.01), F.lit(0.99)))
+        bounds = exact_quantiles(long, ["kpi", label], "x", {"_p1": 0.01, "_p99": 0.99})
     else:
         pct = F.percentile_approx(F.col("x"), F.array(F.lit(0.01), F.lit(0.99)), accuracy)
-    bounds = long.groupBy("kpi", label).agg(pct.alias("_p"))
+        bounds = long.groupBy("kpi", label).agg(pct[0].alias("_p1"), pct[1].alias("_p99"))
     clipped = long.join(F.broadcast(bounds), on=["kpi", label]).withColumn(
-        "x", F.least(F.greatest(F.col("x"), F.col("_p")[0]), F.col("_p")[1])
-    ).drop("_p")
+        "x", F.least(F.greatest(F.col("x"), F.col("_p1")), F.col("_p99"))
+    ).drop("_p1", "_p99")
     out = histogram(clipped, "x", bins, group=["kpi", label])
     return out.select("kpi", F.col(label).cast("int").alias(label), "bin", "lower", "upper", "n", "density")
 

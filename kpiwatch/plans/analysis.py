@@ -14,6 +14,7 @@ from kpiwatch.plans.alerting import ALERTS_CTE, SCORED_READINGS_CTE, SITE_ALERT_
 from kpiwatch.plans.common import raw, readings, scored_readings, tier_rules
 from kpiwatch.plans.features import LABEL_DEDUP_CTE
 from kpiwatch.plans.quality import CLEAN_READINGS_CTE
+from kpiwatch.sources.tables import shared_dir
 
 
 def labelled_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,9 +99,14 @@ def score_histogram(spark: SparkSession, base_dir: str, bins: int = 50) -> DataF
 
 
 def kpi_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per KPI and label, a 50-bin histogram after clipping to the 1st and 99th percentiles."""
-    lab = join_labels(readings(spark, base_dir), raw(spark, base_dir, "kpi_labels"))
-    return RP.kpi_distribution(lab)
+    """Per KPI and label, a 50-bin histogram after clipping to the 1st and 99th percentiles.
+
+    The labelled readings feed several passes (bounds, brackets, counts), so they are
+    checkpointed once to the shared folder instead of being recomputed for each pass.
+    """
+    shared_dir(spark)
+    lab = join_labels(readings(spark, base_dir), raw(spark, base_dir, "kpi_labels")).select(*KPIS, "is_anomaly")
+    return RP.kpi_distribution(lab.checkpoint(eager=True))
 
 
 def latest_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
