@@ -116,9 +116,16 @@ def stream_offer_triggers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_alert_cooldown(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Site alerts of the stream that survive the 24-hour per-site cooldown."""
+    """Site alerts of the stream that survive the 24-hour per-site cooldown.
+
+    The stream writes a change log (keeps and retractions per micro-batch); the table of
+    kept alerts is the last change of each alert.
+    """
     decoded = decode_events(S.event_stream(spark, _source(spark, base_dir)))
-    return _run_append(spark, S.cooldown_stream(decoded), "cooldown")
+    run = new_run_dir(spark, "cooldown")
+    out = os.path.join(run, "changes")
+    S.run_until_done(S.write_changes(S.cooldown_changes(decoded), out, os.path.join(run, "_checkpoint")))
+    return S.settled_alerts(spark.read.parquet(out))
 
 
 def stream_counters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -203,44 +203,115 @@ def streak_stream(decoded: DataFrame, min_consecutive: int = 3) -> DataFrame:
 
 # --- cooldown ------------------------------------------------------------------------------
 
-COOLDOWN_OUTPUT = T.StructType(
+COOLDOWN_CHANGES = T.StructType(
     [T.StructField("site_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
-     T.StructField("score", T.DoubleType())]
+     T.StructField("score", T.DoubleType()), T.StructField("kept", T.BooleanType())]
 )
-COOLDOWN_STATE = T.StructType([T.StructField("last_kept", T.TimestampType())])
+# Per site: the last kept alert that can no longer change (settled), the latest event time
+# seen, and the recent alerts (first delivery per timestamp) with their current decision.
+COOLDOWN_STATE = T.StructType(
+    [T.StructField("settled_us", T.LongType()), T.StructField("max_us", T.LongType()),
+     T.StructField("ts_us", T.ArrayType(T.LongType())), T.StructField("rcv_us", T.ArrayType(T.LongType())),
+     T.StructField("part", T.ArrayType(T.IntegerType())), T.StructField("off", T.ArrayType(T.LongType())),
+     T.StructField("score", T.ArrayType(T.DoubleType())), T.StructField("kept", T.ArrayType(T.BooleanType()))]
+)
+_BUF = ["ts_us", "rcv_us", "part", "off", "score", "kept"]
+
 
+def _micros(col: pd.Series) -> np.ndarray:
+    return pd.to_datetime(col).to_numpy(dtype="datetime64[us]").astype("int64")
 
-def _cooldown(hours: float):
-    gap = pd.Timedelta(hours=hours)
+
+def _cooldown(hours: float, lateness_hours: float):
+    gap = int(hours * 3_600_000_000)
+    horizon = int(lateness_hours * 3_600_000_000)
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(
-            ["timestamp", "kafka_partition", "kafka_offset"], kind="mergesort")
-        last = pd.Timestamp(state.get[0]) if state.exists and state.get[0] is not None else None
-        keep = np.zeros(len(pdf), dtype=bool)
-        for i, ts in enumerate(pd.to_datetime(pdf["timestamp"]).values):
-            t = pd.Timestamp(ts)
-            if last is None or t >= last + gap:
-                keep[i] = True
-                last = t
-        if last is not None:
-            state.update((last.to_pydatetime(),))
-        yield pdf.loc[keep, ["site_id", "timestamp", "score"]]
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        settled, max_us = None, None
+        old = pd.DataFrame({c: pd.Series(dtype=t) for c, t in zip(
+            _BUF, ["int64", "int64", "int32", "int64", "float64", "bool"])})
+        if state.exists:
+            settled, max_us, *arrays = state.get
+            old = pd.DataFrame(dict(zip(_BUF, arrays))).astype(old.dtypes.to_dict())
+        new = pd.DataFrame({
+            "ts_us": _micros(pdf["timestamp"]), "rcv_us": _micros(pdf["received_at"]),
+            "part": pdf["kafka_partition"].astype("int32"), "off": pdf["kafka_offset"].astype("int64"),
+            "score": pdf["score"].astype("float64"), "kept": False,
+        })
+        if settled is not None:
+            # An alert at or before a settled kept alert arrived later than the lateness
+            # bound; the settled history is final, so it cannot be placed any more.
+            new = new[new["ts_us"] > settled]
+        if len(new):
+            top = int(new["ts_us"].max())
+            max_us = top if max_us is None else max(max_us, top)
+        # First delivery (arrival order) of each alert time, then re-decide the chain from
+        # the settled alert: a late alert can keep itself and suppress later ones.
+        both = pd.concat([old, new], ignore_index=True).sort_values(
+            ["ts_us", "rcv_us", "part", "off"], kind="mergesort")
+        rep = both.drop_duplicates("ts_us", keep="first").reset_index(drop=True)
+        prev = rep[["ts_us"]].merge(old[["ts_us", "kept", "score"]], on="ts_us", how="left")
+        was_kept = prev["kept"].fillna(False).to_numpy(dtype=bool)
+        was_score = prev["score"].to_numpy(dtype="float64")
+        ts = rep["ts_us"].to_numpy()
+        kept = np.zeros(len(rep), dtype=bool)
+        last = settled
+        for i in range(len(rep)):
+            if last is None or ts[i] >= last + gap:
+                kept[i] = True
+                last = int(ts[i])
+        rep["kept"] = kept
+        score = rep["score"].to_numpy()
+        changed = (kept & (~was_kept | (score != was_score))) | (was_kept & ~kept)
+        out = rep.loc[changed, ["ts_us", "score", "kept"]]
+        # Alerts older than the lateness bound are final: fold them into the settled time.
+        old_enough = ts < (max_us - horizon) if max_us is not None else np.zeros(len(rep), dtype=bool)
+        if (old_enough & kept).any():
+            settled = int(ts[old_enough & kept].max())
+        keep_rows = rep.loc[~old_enough]
+        state.update((settled, max_us, *[keep_rows[c].tolist() for c in _BUF]))
+        yield pd.DataFrame({
+            "site_id": key[0], "timestamp": pd.to_datetime(out["ts_us"].to_numpy(), unit="us"),
+            "score": out["score"].to_numpy(), "kept": out["kept"].to_numpy(),
+        })
 
     return fn
 
 
-def cooldown_stream(decoded: DataFrame, hours: float = 24.0) -> DataFrame:
-    """Site alerts (flagged events) thinned by a per-site cooldown on event time.
+def cooldown_changes(decoded: DataFrame, hours: float = 24.0, lateness_hours: float = 48.0) -> DataFrame:
+    """Change log of the per-site alert cooldown on event time.
 
-    A repeated delivery shares its original's timestamp, so it can never pass the
-    cooldown after the original: repeats need no separate deduplication.
+    A flagged event (alert) is kept if it is the site's first or comes at least ``hours``
+    after the site's last kept alert. Each micro-batch emits one row per alert whose
+    decision changed: ``kept`` true for a newly kept alert (or a kept alert whose first
+    delivery turned out to be another copy), false for a retraction after a late alert
+    took its place. The last change of each alert, applied by :func:`settled_alerts`,
+    is the answer for any split into micro-batches and any arrival order of alerts up to
+    ``lateness_hours`` behind the site's latest event. State per site holds only the
+    alerts of that window, plus the last settled kept alert (checkpointed with the query).
     """
     flagged = with_formula_score(decoded).filter(F.col("is_anomaly") == 1).select(
-        "site_id", "timestamp", "kafka_partition", "kafka_offset", "score")
-    out = flagged.groupBy("site_id").applyInPandasWithState(
-        _cooldown(hours), COOLDOWN_OUTPUT, COOLDOWN_STATE, "append", GroupStateTimeout.NoTimeout)
-    return out.withColumn("severity", tier_of(F.col("score")))
+        "site_id", "timestamp", *ARRIVAL, "score")
+    return flagged.groupBy("site_id").applyInPandasWithState(
+        _cooldown(hours, lateness_hours), COOLDOWN_CHANGES, COOLDOWN_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def write_changes(changes: DataFrame, out_dir: str, checkpoint: str):
+    """Start a change-log stream whose batches land in ``batch=<id>`` folders (replays overwrite)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+
+    return (changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def settled_alerts(changes: DataFrame) -> DataFrame:
+    """Kept alerts of a cooldown change log (with its ``batch`` column): the last change wins."""
+    last = changes.groupBy("site_id", "timestamp").agg(
+        F.max_by(F.struct("score", "kept"), "batch").alias("_c"))
+    return last.filter(F.col("_c.kept")).select(
+        "site_id", "timestamp", F.col("_c.score").alias("score"), tier_of(F.col("_c.score")).alias("severity"))
 
 
 # --- triggers, counters and rates ----------------------------------------------------------

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,8 +36,7 @@ def run(spark, stream, out, checkpoint):
 @pytest.mark.parametrize("build,sql", [
     (S.buffer_features_stream, events.BUFFER_FEATURES_SQL),
     (S.streak_stream, events.EVENT_STREAKS_SQL),
-    (S.cooldown_stream, events.EVENT_COOLDOWN_SQL),
-], ids=["buffer", "streaks", "cooldown"])
+], ids=["buffer", "streaks"])
 def test_many_micro_batches_equal_batch(spark, tmp_path, build, sql):
     base = data_dir("sf0.01")
     src = tmp_path / "topic"
@@ -47,6 +47,45 @@ def test_many_micro_batches_equal_batch(spark, tmp_path, build, sql):
     assert_same(got, duck(base), sql)
 
 
+def run_cooldown(spark, src, out, checkpoint, files_per_trigger, lateness_hours=48.0):
+    changes = S.cooldown_changes(decode_events(S.event_stream(spark, src, files_per_trigger)),
+                                 lateness_hours=lateness_hours)
+    S.run_until_done(S.write_changes(changes, out, checkpoint))
+    return S.settled_alerts(spark.read.parquet(out))
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_cooldown_equal_batch_for_any_split(spark, tmp_path, parts):
+    base = data_dir("sf0.01")
+    src = tmp_path / "topic"
+    src.mkdir()
+    split_topic(base, str(src), parts)
+    got = run_cooldown(spark, str(src), str(tmp_path / "out"), str(tmp_path / "cp"), 1)
+    assert_same(got, duck(base), events.EVENT_COOLDOWN_SQL)
+
+
+def test_cooldown_late_alert_retracts_kept_one(spark, tmp_path):
+    """An alert arriving after a later one of its site takes over, across a restart."""
+    base = data_dir("sf0.01")
+    table = pq.read_table(os.path.join(base, "kpi_events.parquet")).sort_by(
+        [("received_at", "ascending"), ("kafka_partition", "ascending"), ("kafka_offset", "ascending")])
+    # Deliver the newer half of every site's timeline first, then the older half.
+    found = pc.extract_regex(table["payload"], r'"timestamp": "(?P<t>[^"]+)"')
+    ts = pc.strptime(pc.utf8_slice_codeunits(pc.struct_field(found, "t"), 0, 19), "%Y-%m-%dT%H:%M:%S", "us", error_is_null=True)
+    cut = pc.min_max(ts)["min"].value + (pc.min_max(ts)["max"].value - pc.min_max(ts)["min"].value) // 2
+    late_first = pc.greater_equal(pc.cast(ts, "int64"), cut)
+    src = tmp_path / "topic"
+    src.mkdir()
+    pq.write_table(table.filter(pc.fill_null(late_first, True)), str(src / "part-000.parquet"))
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    # The older half is up to the whole table's span late, so the lateness bound covers a week.
+    run_cooldown(spark, str(src), out, cp, 1, lateness_hours=168.0)
+    pq.write_table(table.filter(pc.invert(pc.fill_null(late_first, True))), str(src / "part-001.parquet"))
+    got = run_cooldown(spark, str(src), out, cp, 1, lateness_hours=168.0)
+    assert spark.read.parquet(out).filter("NOT kept").count() > 0
+    assert_same(got, duck(base), events.EVENT_COOLDOWN_SQL)
+
+
 def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     base = data_dir("sf0.01")
     staging = tmp_path / "staging"
