@@ -7,6 +7,8 @@ defined on UTC time, so the session time zone is pinned to UTC.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiwatch.functions.tiers import TierRules, load_tier_rules
@@ -15,9 +17,27 @@ from kpiwatch.operators.scoring import ensemble, formula_scores
 from kpiwatch.sources.tables import read_table
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session's application.
+
+    Pandas UDFs and keyed-state functions run package code on the executors. The package
+    folder is added to the application's files (as ``--py-files`` would), whose root is on
+    every Python worker's path; an application that already ships or installs it is unaffected.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    sc.addFile(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), recursive=True)
+    _SHIPPED.add(sc.applicationId)
+
+
 def prepare(spark: SparkSession) -> None:
-    """Pin the session to UTC so that dates and hours mean UTC dates and hours."""
+    """Pin the session to UTC (dates and hours mean UTC) and ship the package to the workers."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
 
 
 def raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

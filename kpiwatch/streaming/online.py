@@ -248,11 +248,11 @@ def _cooldown(hours: float, lateness_hours: float):
             max_us = top if max_us is None else max(max_us, top)
         # First delivery (arrival order) of each alert time, then re-decide the chain from
         # the settled alert: a late alert can keep itself and suppress later ones.
-        both = pd.concat([old, new], ignore_index=True).sort_values(
+        both = (pd.concat([old, new], ignore_index=True) if len(old) else new).sort_values(
             ["ts_us", "rcv_us", "part", "off"], kind="mergesort")
         rep = both.drop_duplicates("ts_us", keep="first").reset_index(drop=True)
         prev = rep[["ts_us"]].merge(old[["ts_us", "kept", "score"]], on="ts_us", how="left")
-        was_kept = prev["kept"].fillna(False).to_numpy(dtype=bool)
+        was_kept = prev["kept"].eq(True).to_numpy(dtype=bool)
         was_score = prev["score"].to_numpy(dtype="float64")
         ts = rep["ts_us"].to_numpy()
         kept = np.zeros(len(rep), dtype=bool)
