@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.config import DENSITY_FALLBACK, DENSITY_SCORES, RADIO_FALLBACK, RADIO_SCORES
 from kpiwatch.operators.sequence import DAY_SECONDS, time_bucket
+from kpiwatch.operators.totals import with_totals
 
 
 def _encode(col: str, table: dict, fallback: int):
@@ -84,7 +85,7 @@ def label_from_incidents(df: DataFrame, tickets: DataFrame) -> DataFrame:
     def day(c):
         return time_bucket(c, DAY_SECONDS)
 
-    t = tickets.select("ticket_id", "site_id", "anomaly_type", "opened_at", "resolved_at").crossJoin(F.broadcast(last))
+    t = with_totals(tickets.select("ticket_id", "site_id", "anomaly_type", "opened_at", "resolved_at"), last)
     end = F.coalesce(F.col("resolved_at"), F.col("_last"))
     spans = t.filter(end >= F.col("opened_at")).withColumn(
         "_day", F.explode(F.sequence(day(F.col("opened_at")), day(end)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kpiwatch.config import INTERVAL_MIN, KPIS
 from kpiwatch.functions.numeric import clip, rint
 from kpiwatch.operators.sequence import DAY_SECONDS, HALO, drop_helpers, history_window, sequence, with_history
+from kpiwatch.operators.totals import with_totals
 
 ROLLING_WINDOWS_MIN = [5, 15, 30, 60]
 DIFF_LAGS = [1, 3, 6, 12]
@@ -218,9 +219,9 @@ def standardize_params(df: DataFrame, cols: list[str], normal_only: bool = True)
 
 
 def apply_standardize(df: DataFrame, params: DataFrame, cols: list[str]) -> DataFrame:
-    """Scale ``cols`` with a parameter table from :func:`standardize_params` (a one-row broadcast)."""
+    """Scale ``cols`` with a parameter table from :func:`standardize_params` (a one-row scalar subquery)."""
     wide = params.groupBy().pivot("feature", cols).agg(F.first(F.struct("mu", "sd")))
-    joined = df.crossJoin(F.broadcast(wide.select(*[F.col(c).alias(f"_p_{c}") for c in cols])))
+    joined = with_totals(df, wide.select(*[F.col(c).alias(f"_p_{c}") for c in cols]))
     return joined.withColumns(
         {c: (F.col(c).cast("double") - F.col(f"_p_{c}.mu")) / F.col(f"_p_{c}.sd") for c in cols}
     ).drop(*[f"_p_{c}" for c in cols])

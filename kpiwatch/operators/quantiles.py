@@ -20,6 +20,10 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, f
                     accuracy: int = 10_000) -> DataFrame:
     """One row per group with a column per named quantile of ``value`` (nulls ignored)."""
     eps = 3.0 / accuracy
+    whole_table = not group
+    if whole_table:
+        # One group for the whole table: its bracket table has one row per quantile.
+        df, group = df.withColumn("_all", F.lit(0)), ["_all"]
     # A group this small is ranked whole: the sketch's rank guarantee only brackets both
     # order statistics around a position once a group holds several times ``accuracy`` rows.
     small = 4 * accuracy
@@ -37,7 +41,7 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, f
         F.struct(F.lit(i).alias("_q"), F.lit(qs[name]).alias("_p"), F.col("_b")[2 * i].alias("_lo"),
                  F.col("_b")[2 * i + 1].alias("_hi")) for i, name in enumerate(names)])).alias("_k")).select(
         *group, "_n", "_k.*")
-    j = base.join(brackets, on=group) if group else base.crossJoin(brackets)
+    j = base.join(F.broadcast(brackets), on=group) if whole_table else base.join(brackets, on=group)
     whole = F.col("_n") <= F.lit(small)
     below = j.groupBy(*group, "_q").agg(F.count_if(~whole & (F.col("_x") < F.col("_lo"))).alias("_below"))
     inside = j.filter(whole | ((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))))
@@ -53,5 +57,6 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, f
     a, b, t = F.col("_a"), F.col("_bv"), F.col("_t")
     value_col = F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
     long = picked.select(*group, "_q", value_col.alias("_v"))
-    return long.groupBy(*group).pivot("_q", list(range(len(names)))).agg(F.first("_v")).select(
+    out = long.groupBy(*group).pivot("_q", list(range(len(names)))).agg(F.first("_v")).select(
         *group, *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
+    return out.drop("_all") if whole_table else out

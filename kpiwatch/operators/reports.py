@@ -15,6 +15,7 @@ from kpiwatch.functions.numeric import clip, nan_to_null, rint
 from kpiwatch.operators.enrich import dedupe_labels
 from kpiwatch.operators.quantiles import exact_quantiles
 from kpiwatch.operators.sequence import POS, with_streak
+from kpiwatch.operators.totals import with_totals
 
 
 def anomaly_episodes(labels: DataFrame) -> DataFrame:
@@ -104,10 +105,10 @@ def histogram(df: DataFrame, value: str, bins: int = 50, group: list[str] | None
     stats = df.groupBy(*group).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"), F.count(x).alias("_total"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     j = df.select(*group, x.alias("_x")).filter(F.col("_x").isNotNull()).join(F.broadcast(stats), on=group) if group \
-        else df.select(x.alias("_x")).filter(F.col("_x").isNotNull()).crossJoin(F.broadcast(stats))
+        else with_totals(df.select(x.alias("_x")).filter(F.col("_x").isNotNull()), stats)
     b = F.when(width > 0, F.least(F.floor((F.col("_x") - F.col("_lo")) / width), F.lit(bins - 1))).otherwise(0)
     counts = j.groupBy(*group, b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    all_bins = stats.crossJoin(F.broadcast(df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))))
+    all_bins = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = all_bins.join(counts, on=[*group, "bin"], how="left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     lower = F.col("_lo") + F.col("bin") * width
     return out.select(
@@ -275,8 +276,9 @@ def site_hour_matrix(r: DataFrame, kpi: str = "throughput_mbps", sites: int = 20
     in_hours = rows.join(F.broadcast(hrs), on="hour_start", how="left_semi")
     med = in_hours.agg(F.percentile(F.col(kpi).cast("double"), 0.5).alias("_med"))
     means = in_hours.groupBy("site_id", "hour_start").agg(F.avg(F.col(kpi).cast("double")).alias("_v"))
-    grid = chosen.crossJoin(hrs)
-    return grid.join(means, on=["site_id", "hour_start"], how="left").crossJoin(F.broadcast(med)).select(
+    hour_list = hrs.agg(F.collect_list("hour_start").alias("_hours"))
+    grid = with_totals(chosen, hour_list).select("site_id", F.explode("_hours").alias("hour_start"))
+    return with_totals(grid.join(means, on=["site_id", "hour_start"], how="left"), med).select(
         "site_id", "hour_start", F.coalesce("_v", "_med").alias("value"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.config import ANOMALY_THRESHOLD, ENSEMBLE_WEIGHTS
 from kpiwatch.functions.numeric import clip, pop_std, rint
+from kpiwatch.operators.totals import with_totals
 
 
 def rsrq_score(rsrq: Column) -> Column:
@@ -75,10 +76,10 @@ def forest_batch_score(df: DataFrame, raw: str = "raw", scale: str = "outlier")
     ``scale="outlier"``: clip((-raw - m) / (-m + 1e-6), 0, 1) with m the batch minimum,
     rounded to 4 places. ``scale="minmax"``: (max - raw) / (max - min), which keeps
     outliers apart instead of saturating them. The batch extremes come from a one-row
-    aggregate joined back as a broadcast.
+    aggregate attached as a scalar subquery.
     """
     stats = df.agg(F.min(raw).alias("_rmin"), F.max(raw).alias("_rmax"))
-    joined = df.crossJoin(F.broadcast(stats))
+    joined = with_totals(df, stats)
     if scale == "minmax":
         s = F.coalesce(F.try_divide(F.col("_rmax") - F.col(raw), F.col("_rmax") - F.col("_rmin")), F.lit(0.0))
     else:

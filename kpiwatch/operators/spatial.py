@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kpiwatch.config import ANOMALY_THRESHOLD, STATUS_COLORS
 from kpiwatch.functions.numeric import haversine_km, rint
 from kpiwatch.functions.tiers import TierRules
+from kpiwatch.operators.totals import with_totals
 
 ZONE_ALERT_SCORE = 0.55
 
@@ -73,7 +74,7 @@ def heat_weights(sites: DataFrame, scored: DataFrame, q: float = 0.95) -> DataFr
     j = sites.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "site_id", "latitude", "longitude").join(latest_scores(scored), on="site_id", how="inner")
     p = j.agg(F.percentile("latest_score", q).alias("_p"))
-    return j.crossJoin(F.broadcast(p)).select(
+    return with_totals(j, p).select(
         "site_id", "latitude", "longitude",
         (F.col("latest_score") / F.greatest(F.col("_p"), F.lit(1e-6))).alias("weight"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.tiers import TierRules
+from kpiwatch.operators.totals import with_totals
 
 
 def subscriber_impact(zone_alerts: DataFrame, subscribers: DataFrame, sites: DataFrame, rules: TierRules) -> DataFrame:
@@ -24,7 +25,7 @@ def subscriber_impact(zone_alerts: DataFrame, subscribers: DataFrame, sites: Dat
     cols = ["monthly_revenue", "tenure_months", "monthly_usage_gb"]
     bounds = hit.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in cols],
                      *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in cols])
-    j = hit.crossJoin(F.broadcast(bounds))
+    j = with_totals(hit, bounds)
 
     def scaled(c):
         span = F.col(f"hi_{c}") - F.col(f"lo_{c}")

@@ -101,9 +101,12 @@ def iforest_tune(spark: SparkSession, base_dir: str, contaminations=(0.01, 0.03,
     for i, trees in enumerate(prefixes):
         for j, c in enumerate(contaminations):
             rows.append((i, trees, float(c), float(offsets[f"o{i}"][j])))
-    cand = spark.createDataFrame(rows, "prefix int, trees int, contamination double, offset double")
+    # Each reading once per candidate: the grid is parameter-sized and inlined as literals.
+    grid = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("prefix"), F.lit(t).alias("trees"), F.lit(c).alias("contamination"),
+                 F.lit(o).alias("offset")) for i, t, c, o in rows]))
     raw_dec = F.element_at(F.col("_s"), F.col("prefix") + 1) - F.col("offset")
-    long = s.crossJoin(F.broadcast(cand)).withColumn("raw", raw_dec)
+    long = s.select("*", grid.alias("_c")).select("*", "_c.*").drop("_c").withColumn("raw", raw_dec)
     m = long.groupBy("trees", "contamination").agg(F.min("raw").alias("_m"))
     scored = long.join(F.broadcast(m), on=["trees", "contamination"]).withColumn(
         "if_score", rint(clip((-F.col("raw") - F.col("_m")) / (-F.col("_m") + F.lit(1e-6)), 0.0, 1.0), 4))
