@@ -254,3 +254,29 @@ def test_histogram_edges(spark, bins):
     same = spark.createDataFrame([(1.0,), (1.0,)], "v double")
     out2 = RP.histogram(same, "v", bins).orderBy("bin").collect()
     assert out2[0].n == 2 and out2[0].density is None
+
+
+def test_totals_attach_without_a_join(spark):
+    from kpiwatch.operators.totals import with_totals
+    df = spark.createDataFrame([(i, float(i) if i % 3 else None) for i in range(1, 11)], "k int, x double")
+    totals = df.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"))
+    out = with_totals(df, totals)
+    rows = out.orderBy("k").collect()
+    assert [(r.lo, r.hi, r.n) for r in rows] == [(1.0, 10.0, 7)] * 10
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "CartesianProduct" not in plan
+
+
+def test_exact_quantiles_whole_table_match_numpy(spark):
+    import numpy as np
+    from kpiwatch.operators.quantiles import exact_quantiles
+    rng = random.Random(7)
+    # Repeated values and nulls, more rows than the sketch ranks whole at this accuracy.
+    vals = [float(rng.randint(0, 500)) for _ in range(3000)] + [None] * 20
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    qs = {"p1": 0.01, "q1": 0.25, "med": 0.5, "p99": 0.99}
+    got = exact_quantiles(df, [], "x", qs, accuracy=100).collect()[0].asDict()
+    arr = np.array([v for v in vals if v is not None])
+    assert set(got) == set(qs)
+    for name, q in qs.items():
+        assert got[name] == pytest.approx(float(np.quantile(arr, q)), abs=1e-9)
