@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiwatch.sources.tables import shared_dir
+
 DAY_SECONDS = 86_400
 
 BUCKET = "_bucket"
@@ -50,11 +52,14 @@ class Sequenced:
     order: list[Column]
 
 
-def sequence(df: DataFrame, keys: list[str], order: list[str], bucket_seconds: int = DAY_SECONDS) -> Sequenced:
+def sequence(df: DataFrame, keys: list[str], order: list[str], bucket_seconds: int = DAY_SECONDS,
+             materialize: bool = True) -> Sequenced:
     """Tag rows with a time bucket of the first order column and their place in it.
 
     ``order`` must start with a timestamp column; the remaining columns break ties and
-    must make the order total within a key for results to be deterministic.
+    must make the order total within a key for results to be deterministic. With
+    ``materialize`` the tagged rows are checkpointed (eagerly, to the shared checkpoint
+    folder), so the branches built on them read one materialized table.
     """
     order_cols = [F.col(c) for c in order]
     tagged = df.withColumn(BUCKET, time_bucket(F.col(order[0]), bucket_seconds))
@@ -62,7 +67,11 @@ def sequence(df: DataFrame, keys: list[str], order: list[str], bucket_seconds: i
     rows = tagged.withColumn(LOCAL, F.row_number().over(wb.orderBy(*order_cols))).withColumn(
         COUNT, F.count(F.lit(1)).over(wb)
     )
-    # Derived from the windowed rows so the bucket table reuses their shuffle.
+    if materialize:
+        # The rows feed several branches (bucket table, halo tails, main rows); without a
+        # cut each branch would scan and shuffle the input again.
+        shared_dir(df.sparkSession)
+        rows = rows.checkpoint(eager=True)
     per_bucket = rows.groupBy(*keys, BUCKET).agg(F.max(COUNT).alias(COUNT))
     ws = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     buckets = per_bucket.withColumn("_offset", F.coalesce(F.sum(COUNT).over(ws), F.lit(0)).cast("long"))
