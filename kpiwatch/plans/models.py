@@ -64,7 +64,9 @@ def _scaled_training(spark: SparkSession, base_dir: str):
     lab = join_labels(readings(spark, base_dir), raw(spark, base_dir, "kpi_labels"))
     params = FE.standardize_params(lab, IF.FOREST_FEATURES)
     scaled = FE.apply_standardize(lab.select(*KEY, *IF.FOREST_FEATURES, "is_anomaly"), params, IF.FOREST_FEATURES)
-    return scaled, params
+    # The scaled matrix feeds the tree pool, the offset quantile and the scoring pass.
+    shared_dir(spark)
+    return scaled.checkpoint(eager=True), params
 
 
 def fit_forest_model(spark: SparkSession, base_dir: str, trees: int = 200, contamination: float = 0.05):
@@ -123,17 +125,24 @@ def iforest_tune(spark: SparkSession, base_dir: str, contaminations=(0.01, 0.03,
 
 def seasonal_fit_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site and KPI: trend with daily and weekly seasonality, forecast with a 95% band at each reading."""
-    r = readings(spark, base_dir)
+    r = _seasonal_input(spark, base_dir)
     coef = SE.fit_seasonal(r)
     return SE.forecast(r, coef)
 
 
 def seasonal_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Worst KPI band score per reading against the fitted seasonal forecast."""
-    r = readings(spark, base_dir)
+    r = _seasonal_input(spark, base_dir)
     return SE.band_score(SE.forecast(r, SE.fit_seasonal(r)))
 
 
+def _seasonal_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean readings of the modelled KPIs, materialized once: the origins, the fit and the
+    forecast all read them."""
+    shared_dir(spark)
+    return readings(spark, base_dir).select("site_id", "timestamp", *SE.SEASONAL_KPIS).checkpoint(eager=True)
+
+
 # --- sequence autoencoder -----------------------------------------------------------------
 
 def _windows(spark: SparkSession, base_dir: str) -> DataFrame:
