@@ -280,3 +280,22 @@ def test_exact_quantiles_whole_table_match_numpy(spark):
     assert set(got) == set(qs)
     for name, q in qs.items():
         assert got[name] == pytest.approx(float(np.quantile(arr, q)), abs=1e-9)
+
+
+def test_confusion_from_score_table_equals_direct_count(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        y = 1 if rng.random() < 0.3 else 0
+        s = None if rng.random() < 0.1 else round(rng.random(), 2)
+        rows.append((f"m{i % 3}", s, y))
+    rows += [("m_empty", None, 1), ("m_empty", None, 0)]  # a model that scored nothing
+    df = spark.createDataFrame(rows, "model string, score double, y int")
+    direct = {r["model"]: r.asDict() for r in EV.confusion_metrics(df, "score", "y", 0.65, group="model").collect()}
+    via = {r["_g"]: r.asDict() for r in EV.confusion_of(EV.per_score(df, "score", "y", group="model"), 0.65).collect()}
+    assert set(via) == set(direct)
+    for m in direct:
+        assert {k: v for k, v in via[m].items() if k != "_g"} == {k: v for k, v in direct[m].items() if k != "model"}
+    out = {r["model"]: r for r in EV.compare_models(
+        df.withColumnRenamed("y", "is_anomaly").withColumnRenamed("score", "ensemble_score")).collect()}
+    assert out["ensemble"]["tp"] + out["ensemble"]["fn"] == sum(1 for m, s, y in rows if s is not None and y == 1)
