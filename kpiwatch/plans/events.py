@@ -115,16 +115,19 @@ def stream_offer_triggers(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(triggers.schema).parquet(out).drop("batch")
 
 
-def stream_alert_cooldown(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_alert_cooldown(spark: SparkSession, base_dir: str, hours: float = 24.0,
+                          lateness_hours: float = 48.0) -> DataFrame:
     """Site alerts of the stream that survive the 24-hour per-site cooldown.
 
     The stream writes a change log (keeps and retractions per micro-batch); the table of
-    kept alerts is the last change of each alert.
+    kept alerts is the last change of each alert. Alerts up to ``lateness_hours`` behind
+    their site's latest event are placed exactly.
     """
     decoded = decode_events(S.event_stream(spark, _source(spark, base_dir)))
     run = new_run_dir(spark, "cooldown")
     out = os.path.join(run, "changes")
-    S.run_until_done(S.write_changes(S.cooldown_changes(decoded), out, os.path.join(run, "_checkpoint")))
+    changes = S.cooldown_changes(decoded, hours, lateness_hours)
+    S.run_until_done(S.write_changes(changes, out, os.path.join(run, "_checkpoint")))
     return S.settled_alerts(spark.read.parquet(out))
 
 
