@@ -8,6 +8,9 @@ defined on UTC time, so the session time zone is pinned to UTC.
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +26,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session's application.
 
-    Pandas UDFs and keyed-state functions run package code on the executors. The package
-    folder is added to the application's files (as ``--py-files`` would), whose root is on
-    every Python worker's path; an application that already ships or installs it is unaffected.
+    Functions that run inside tasks use package code on the executors. The package is packed
+    into an archive that the application serves to them, as ``--py-files`` would; an
+    application that already ships or installs the package is unaffected.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    sc.addFile(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), recursive=True)
+    package = Path(__file__).resolve().parent.parent
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="kpiwatch-"), package.name), "zip",
+                                  package.parent, package.name)
+    sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
 
 
