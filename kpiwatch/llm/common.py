@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.plans.common import prepare
-from kpiwatch.sources.tables import shared_dir, table_path
+from kpiwatch.sources.tables import new_run_dir, shared_dir, table_path
 
 #: Rows in one Arrow batch of texts. A batch is held in memory whole, so it is kept small.
 BATCH_ROWS = 1000
@@ -51,3 +51,10 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     row_bytes = sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(32))
     size = df.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(df) if size <= limit else df
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back, which cuts its lineage."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
