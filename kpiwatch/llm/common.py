@@ -21,11 +21,17 @@ BROADCAST_BYTES = 64 << 20
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def text_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A table of ``base_dir``, with the session set up for batches of long texts."""
+def text_session(spark: SparkSession) -> SparkSession:
+    """Set the session up for long texts: small batches for Python, the package and a checkpoint folder."""
     prepare(spark)
     shared_dir(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return spark
+
+
+def text_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table of ``base_dir``, with the session set up for batches of long texts."""
+    text_session(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 

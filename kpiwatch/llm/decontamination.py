@@ -117,8 +117,8 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
     """``docs`` without the documents in which a window of an item occurs; columns stay as they are."""
-    hits = occurrences(docs, items, window_words).select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    hits = occurrences(docs, items, window_words).select(F.col("doc_id").alias("hit_id")).distinct().checkpoint()
+    return docs.join(broadcast_if_small(hits), F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.common import text_table
+from kpiwatch.llm.common import broadcast_if_small, text_table
 from kpiwatch.llm.components import connected_components
 
 SEED = 42
@@ -100,6 +100,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
             .select("doc_id", "fingerprint", "component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with only the document of the smallest ``doc_id`` of each near-duplicate group.
+
+    Of rows that share that ``doc_id``, one stays. Other columns are kept as they are.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    ids = (groups.groupBy(F.col("doc_id").alias("own_id"))
+           .agg(F.count("*").alias("rows"), F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first"))
+           .where("rows > 1 or not first").checkpoint())
+    same = F.col("doc_id").eqNullSafe(F.col("own_id"))
+    alone = docs.join(broadcast_if_small(ids), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(ids.where("first")), same, "left_semi").dropDuplicates(["doc_id"])
+    return alone.unionByName(repeated)
+
+
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate group of every document, with the fingerprint as 16 hexadecimal digits."""
     groups = near_duplicates(text_table(spark, base_dir, "documents"))

@@ -183,6 +183,13 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     return train(rows["text"].iloc[order].tolist(), rows["toxic"].to_numpy()[order])
 
 
+def score_texts(model: TextClassifier, texts: list[str | None]) -> np.ndarray:
+    """The score of each text."""
+    words = hash_words([(t or "").encode() for t in texts], LETTERS)
+    buckets = _buckets(words)
+    return np.array([model.score(buckets[a:b]) for a, b in zip(words.bounds, words.bounds[1:], strict=False)], float)
+
+
 def toxicity_scores(docs: DataFrame, model: TextClassifier) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1; from ``THRESHOLD`` on toxic) of every row, from its whole text only.
 
@@ -192,15 +199,24 @@ def toxicity_scores(docs: DataFrame, model: TextClassifier) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            words = hash_words([(t or "").encode() for t in batch.column("text").to_pylist()], LETTERS)
-            buckets = _buckets(words)
-            scores = [shared.value.score(buckets[a:b]) for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
+            scores = score_texts(shared.value, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(run, "doc_id long, score double")
 
 
+def drop_toxic(docs: DataFrame, model: TextClassifier) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``THRESHOLD``, with all columns as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            yield batch.filter(pa.array(score_texts(shared.value, batch.column("text").to_pylist()) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score and decision for every document, with the rows that a test may use marked."""
     docs = text_table(spark, base_dir, "documents")
