@@ -12,7 +12,7 @@ from kpiwatch.plans.common import prepare
 from kpiwatch.sources.tables import new_run_dir, shared_dir, table_path
 
 #: Rows in one Arrow batch of texts. A batch is held in memory whole, so it is kept small.
-BATCH_ROWS = 1000
+BATCH_ROWS = 250
 #: Bytes of text that a task works on at once.
 SLICE_BYTES = 4 << 20
 #: Estimated bytes up to which a table may be broadcast.

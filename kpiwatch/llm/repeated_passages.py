@@ -6,18 +6,19 @@ it whose hash is lowest, which depends on the passage alone. Anchors that occur
 passages out. Around the others lie short contexts that hold every passage with that anchor:
 
 * equal contexts repeat as a whole and need no further look;
-* the distinct contexts of an anchor are sorted by suffix, which puts equal passages side by side;
+* the distinct contexts of an anchor are cut back to what any other one shares, and what still
+  differs is sorted by suffix, which puts equal passages side by side;
 * anchors with very many distinct contexts compare their passages by hash across all tasks.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ LENGTH = 200
 #: Bytes of text whose positions are hashed at once; the arrays then fit the processor's cache.
 SLICE = 1 << 18
 #: Distinct contexts of one anchor that are sorted in one task.
-SORTED_CONTEXTS = 64
+SORTED_CONTEXTS = 1024
 
 _STEP = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(5).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -110,6 +111,35 @@ def repeated_starts(contexts: list[bytes], places: list[int], length: int) -> li
     return found
 
 
+def _shared(sides: list[bytes], width: int) -> list[int]:
+    """How many first bytes each side has in common with the one most like it, up to ``width``."""
+    values = [int.from_bytes(x[:width].ljust(width, b"\0")) for x in sides]
+    order = sorted(range(len(sides)), key=values.__getitem__)
+    best = [0] * len(sides)
+    for i, j in zip(order, order[1:], strict=False):
+        same = min(width - ((values[i] ^ values[j]).bit_length() + 7) // 8, len(sides[i]), len(sides[j]))
+        best[i], best[j] = max(best[i], same), max(best[j], same)
+    return best
+
+
+def repeated_in_contexts(contexts: list[bytes], places: list[int], length: int) -> list[list[dict[str, int]]]:
+    """For distinct contexts of one anchor, the byte ranges of passages that another context holds too."""
+    gram = length // 2
+    left = _shared([c[:p][::-1] for c, p in zip(contexts, places, strict=True)], length - gram)
+    right = _shared([c[p + gram :] for c, p in zip(contexts, places, strict=True)], length - gram)
+    alike: dict[tuple[bytes, int], list[int]] = {}
+    for i, (c, p) in enumerate(zip(contexts, places, strict=True)):
+        if left[i] + gram + right[i] >= length:
+            alike.setdefault((c[p - left[i] : p + gram + right[i]], left[i]), []).append(i)
+    starts = repeated_starts([c for c, _ in alike], [p for _, p in alike], length) if len(alike) > 1 else [set() for _ in alike]
+    found: list[list[dict[str, int]]] = [[] for _ in contexts]
+    for (text, place), own, some in zip(alike, alike.values(), starts, strict=True):
+        for i in own:
+            ahead = places[i] - place
+            found[i] = _ranges([s + ahead for s in (range(len(text) - length + 1) if len(own) > 1 else some)], length)
+    return found
+
+
 def _ranges(starts: list[int], length: int) -> list[dict[str, int]]:
     """The byte ranges that passages at ``starts`` cover."""
     out: list[dict[str, int]] = []
@@ -166,27 +196,27 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def sort(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups:
-            anchor, out = [], []
+            contexts, out = [], []
             for own in batch.column("own").to_pylist():
-                starts = repeated_starts([c["bytes"] for c in own], [c["place"] for c in own], length)
-                anchor += [c["context"] for c in own]
-                out += [_ranges(list(s), length) for s in starts]
+                contexts += [c["context"] for c in own]
+                out += repeated_in_contexts([c["bytes"] for c in own], [c["place"] for c in own], length)
             owners = np.repeat(batch.column("anchor").to_numpy(), [len(x) for x in batch.column("own")])
-            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(anchor, pa.int64()), pa.array(out, RANGES)], names=["anchor", "context", "ranges"])
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(contexts, pa.int64()), pa.array(out, RANGES)], names=["anchor", "context", "ranges"])
 
     def hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for anchor, context, place, data in zip(*(batch.column(c).to_pylist() for c in ("anchor", "context", "place", "bytes")), strict=True):
                 starts = range(len(data) - length + 1)
-                digests = [hashlib.blake2b(data[s : s + length], digest_size=16, salt=(place - s + length).to_bytes(8)).digest() for s in starts]
-                yield pa.RecordBatch.from_arrays([pa.array([anchor] * len(digests), pa.int64()), pa.array([context] * len(digests), pa.int64()),
-                                                  pa.array(starts, pa.int32()), pa.array(digests, pa.binary())], names=["anchor", "context", "at", "digest"])
+                digests = [xxhash.xxh3_64_intdigest(data[s : s + length], anchor & 0xFFFFFFFF ^ (place - s + length)) for s in starts]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(digests), anchor)), pa.array(np.full(len(digests), context)), pa.array(starts, pa.int32()),
+                    pa.array(np.array(digests, np.uint64).view(np.int64))], names=["anchor", "context", "at", "digest"])
 
     spans = "array<struct<from:int,to:int>>"
     sorted_ranges = (near.where(F.col("m") <= SORTED_CONTEXTS).groupBy("anchor").agg(F.collect_list(F.struct("context", "place", "bytes")).alias("own"))
                      .mapInArrow(sort, f"anchor long, context long, ranges {spans}"))
-    passages = near.where(F.col("m") > SORTED_CONTEXTS).select("anchor", "context", "place", "bytes").mapInArrow(
-        hash_passages, "anchor long, context long, at int, digest binary")
+    passages = written(near.where(F.col("m") > SORTED_CONTEXTS).select("anchor", "context", "place", "bytes").mapInArrow(
+        hash_passages, "anchor long, context long, at int, digest long"), "passages")
     shared = passages.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     hashed_ranges = (passages.join(shared, "digest").groupBy("anchor", "context").agg(F.array_sort(F.collect_list("at")).alias("at"))
                      .select("anchor", "context", F.transform("at", lambda s: F.struct(s.alias("from"), (s + length).alias("to"))).alias("ranges")))
