@@ -189,7 +189,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     names=["anchor", "context", "m", "place", "bytes"])
 
     # Copies of a text give the same contexts again; one of each is kept.
-    near = written(texts.join(broadcast_if_small(wanted), "text_hash").select("text", "wanted")
+    near = written(texts.join(wanted, "text_hash").select("text", "wanted")
                    .mapInArrow(cut, "anchor long, context long, m long, place int, bytes binary")
                    .groupBy("anchor", "context").agg(F.min("m").alias("m"), F.min(F.struct("place", "bytes")).alias("c"))
                    .select("anchor", "context", "m", "c.*"), "contexts")
@@ -212,14 +212,19 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     pa.array(np.full(len(digests), anchor)), pa.array(np.full(len(digests), context)), pa.array(starts, pa.int32()),
                     pa.array(np.array(digests, np.uint64).view(np.int64))], names=["anchor", "context", "at", "digest"])
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = pa.array([_ranges(starts, length) for starts in batch.column("at").to_pylist()], RANGES)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], ranges], names=["anchor", "context", "ranges"])
+
     spans = "array<struct<from:int,to:int>>"
     sorted_ranges = (near.where(F.col("m") <= SORTED_CONTEXTS).groupBy("anchor").agg(F.collect_list(F.struct("context", "place", "bytes")).alias("own"))
                      .mapInArrow(sort, f"anchor long, context long, ranges {spans}"))
     passages = written(near.where(F.col("m") > SORTED_CONTEXTS).select("anchor", "context", "place", "bytes").mapInArrow(
         hash_passages, "anchor long, context long, at int, digest long"), "passages")
     shared = passages.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    hashed_ranges = (passages.join(shared, "digest").groupBy("anchor", "context").agg(F.array_sort(F.collect_list("at")).alias("at"))
-                     .select("anchor", "context", F.transform("at", lambda s: F.struct(s.alias("from"), (s + length).alias("to"))).alias("ranges")))
+    hashed_ranges = (passages.join(shared, "digest").groupBy("anchor", "context").agg(F.collect_list("at").alias("at"))
+                     .mapInArrow(merge, f"anchor long, context long, ranges {spans}"))
     whole = contexts.where((F.col("n") > 1) & (F.col("size") >= length)).select(
         "anchor", "context", F.array(F.struct(F.lit(0).alias("from"), F.col("size").alias("to"))).alias("ranges"))
     ranges = written(whole.unionByName(sorted_ranges).unionByName(hashed_ranges).where("size(ranges) > 0"), "ranges")
@@ -267,7 +272,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (rows.join(broadcast_if_small(found), F.xxhash64("text") == F.col("text_hash"), "left").select("doc_id", "text", "ranges")
+    return (rows.join(found, F.xxhash64("text") == F.col("text_hash"), "left").select("doc_id", "text", "ranges")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
