@@ -27,11 +27,11 @@ MIN_PIVOTS = 8
 SLACK = 1e-9
 
 
-def integer_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``v``, the floor of 256 times each component; without null, missing or non-finite ones."""
+def integer_vectors(vectors: DataFrame, is_query: Column) -> DataFrame:
+    """``vec_id``, ``is_query`` and ``v``, the floor of 256 times each component; without null, missing or non-finite ones."""
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(usable)
-            .select(F.col("vec_id").cast("long").alias("vec_id"),
+            .select(F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
                     F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("long")).alias("v")))
 
 
@@ -68,7 +68,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     zeros. Rows that repeat a ``vec_id`` are one vector. Other columns are ignored.
     """
     spark = vectors.sparkSession
-    rows = integer_vectors(vectors).dropDuplicates(["vec_id"]).withColumn("is_query", is_query).checkpoint()
+    rows = integer_vectors(vectors, is_query).dropDuplicates(["vec_id"]).checkpoint()
     square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2)
     n, n_queries, dim, longest = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("v")), F.max(square)).first()
     out = "query_id long, rank int, vec_id long, score long"

@@ -155,15 +155,16 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``."""
-    found = personal_data(docs).where("size(spans) > 0").select("text_hash", "spans").dropDuplicates(["text_hash"]).checkpoint()
+    found = (personal_data(docs).where("size(spans) > 0").dropDuplicates(["text_hash"])
+             .select(F.col("text_hash").alias("found_hash"), F.col("spans").alias("found_spans")).checkpoint())
     merged = F.aggregate(
-        "spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
+        found["found_spans"], F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
         lambda done, s: F.when(s["start"] < done["at"], done).otherwise(F.struct(
-            F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]),
+            F.concat(done["text"], F.substring(docs["text"], done["at"] + 1, s["start"] - done["at"]),
                      F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("text"), s["end"].alias("at"))))
-    text = F.concat(merged["text"], F.substring(F.col("text"), merged["at"] + 1, F.length("text")))
-    joined = docs.join(broadcast_if_small(found), F.xxhash64(docs["text"].cast("string")) == found["text_hash"], "left")
-    return joined.select(*[F.when(F.col("spans").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text"
+    text = F.concat(merged["text"], F.substring(docs["text"], merged["at"] + 1, F.length(docs["text"])))
+    joined = docs.join(broadcast_if_small(found), F.xxhash64(docs["text"].cast("string")) == found["found_hash"], "left")
+    return joined.select(*[F.when(found["found_spans"].isNull(), docs["text"]).otherwise(text).alias("text") if c == "text"
                            else docs[c] for c in docs.columns])
 
 
