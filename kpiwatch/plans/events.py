@@ -116,12 +116,12 @@ def stream_offer_triggers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_alert_cooldown(spark: SparkSession, base_dir: str, hours: float = 24.0,
-                          lateness_hours: float = 48.0) -> DataFrame:
+                          lateness_hours: float | None = None) -> DataFrame:
     """Site alerts of the stream that survive the 24-hour per-site cooldown.
 
     The stream writes a change log (keeps and retractions per micro-batch); the table of
-    kept alerts is the last change of each alert. Alerts up to ``lateness_hours`` behind
-    their site's latest event are placed exactly.
+    kept alerts is the last change of each alert. Late alerts are placed however late they are,
+    unless ``lateness_hours`` says from when on they are final.
     """
     decoded = decode_events(S.event_stream(spark, _source(spark, base_dir)))
     run = new_run_dir(spark, "cooldown")

@@ -19,7 +19,7 @@ from kpiwatch.operators.quality import (
     validation_verdict,
 )
 from kpiwatch.plans.common import raw
-from kpiwatch.sources.tables import write_table
+from kpiwatch.sources.tables import table_path, write_table
 
 
 def ingest_kpi_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,8 +42,14 @@ def run_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, st
 
 
 def validate_kpi_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per rule of the fixed rule set: passed, violations and severity."""
-    return validation_report(raw(spark, base_dir, "kpi_readings"))
+    """Per rule of the fixed rule set: passed, violations and severity.
+
+    The declared schema fills columns that the file lacks with nulls, so the file's own
+    columns are looked up first and only those are validated.
+    """
+    delivered = set(spark.read.parquet(table_path(base_dir, "kpi_readings")).columns)
+    readings = raw(spark, base_dir, "kpi_readings")
+    return validation_report(readings.select([c for c in readings.columns if c in delivered]))
 
 
 def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpiwatch.config import KPIS
 from kpiwatch.functions.numeric import rint
@@ -23,16 +24,36 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(ok, F.try_to_timestamp(F.regexp_replace(text, " ", "T")))
 
 
+#: Only standard JSON counts: double quotes, and no NaN or infinity outside quotes.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_payload(payload: Column) -> Column:
+    """The fields of a payload that is one JSON object and nothing else; null for any other text.
+
+    The parser stops after the first value, so the payload is parsed as the only element of an
+    array and, to rule out text that closes the array itself, as the value of a field.
+    """
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(EVENT_PAYLOAD), JSON_OPTIONS)
+    field = F.from_json(F.concat(F.lit('{"m":'), payload, F.lit("}")), "m string", JSON_OPTIONS)["m"]
+    whole = payload.rlike(r"^\s*\{") & (F.size(elements) == 1) & field.isNotNull()
+    return F.when(whole, F.get(elements, F.lit(0)))
+
+
 def decoded_columns(payload: Column) -> dict[str, Column]:
-    """Typed reading fields of a payload, with the consumer's defaults for missing values."""
-    p = F.from_json(payload, EVENT_PAYLOAD)
+    """Typed reading fields of a payload, with the consumer's defaults for missing values.
+
+    Text that spells no finite number, and a user count beyond a long, count as missing.
+    """
+    p = parse_payload(payload)
     out: dict[str, Column] = {
         "site_id": F.coalesce(p["site_id"], F.lit("unknown")),
         "timestamp": parse_timestamp(p["timestamp"]),
     }
     for k in KPIS:
-        num = F.coalesce(p[k].try_cast("double"), F.lit(0.0))
-        out[k] = num.cast("long") if k == "connected_users" else num
+        num = p[k].try_cast("double")
+        num = F.when(F.abs(num) < float("inf"), num)
+        out[k] = F.coalesce(num.try_cast("long"), F.lit(0).cast("long")) if k == "connected_users" else F.coalesce(num, F.lit(0.0))
     out["published_at"] = parse_timestamp(p["published_at"])
     return out
 

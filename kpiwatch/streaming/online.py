@@ -222,9 +222,9 @@ def _micros(col: pd.Series) -> np.ndarray:
     return pd.to_datetime(col).to_numpy(dtype="datetime64[us]").astype("int64")
 
 
-def _cooldown(hours: float, lateness_hours: float):
+def _cooldown(hours: float, lateness_hours: float | None):
     gap = int(hours * 3_600_000_000)
-    horizon = int(lateness_hours * 3_600_000_000)
+    horizon = None if lateness_hours is None else int(lateness_hours * 3_600_000_000)
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True)
@@ -266,7 +266,7 @@ def _cooldown(hours: float, lateness_hours: float):
         changed = (kept & (~was_kept | (score != was_score))) | (was_kept & ~kept)
         out = rep.loc[changed, ["ts_us", "score", "kept"]]
         # Alerts older than the lateness bound are final: fold them into the settled time.
-        old_enough = ts < (max_us - horizon) if max_us is not None else np.zeros(len(rep), dtype=bool)
+        old_enough = ts < (max_us - horizon) if None not in (max_us, horizon) else np.zeros(len(rep), dtype=bool)
         if (old_enough & kept).any():
             settled = int(ts[old_enough & kept].max())
         keep_rows = rep.loc[~old_enough]
@@ -279,7 +279,7 @@ def _cooldown(hours: float, lateness_hours: float):
     return fn
 
 
-def cooldown_changes(decoded: DataFrame, hours: float = 24.0, lateness_hours: float = 48.0) -> DataFrame:
+def cooldown_changes(decoded: DataFrame, hours: float = 24.0, lateness_hours: float | None = None) -> DataFrame:
     """Change log of the per-site alert cooldown on event time.
 
     A flagged event (alert) is kept if it is the site's first or comes at least ``hours``
@@ -287,9 +287,10 @@ def cooldown_changes(decoded: DataFrame, hours: float = 24.0, lateness_hours: fl
     decision changed: ``kept`` true for a newly kept alert (or a kept alert whose first
     delivery turned out to be another copy), false for a retraction after a late alert
     took its place. The last change of each alert, applied by :func:`settled_alerts`,
-    is the answer for any split into micro-batches and any arrival order of alerts up to
-    ``lateness_hours`` behind the site's latest event. State per site holds only the
-    alerts of that window, plus the last settled kept alert (checkpointed with the query).
+    is the answer for any split into micro-batches and any arrival order, however late an
+    alert is. For that, a site's state holds the time and decision of each of its alerts.
+    ``lateness_hours`` makes older alerts final and drops them from the state, for streams
+    in which nothing arrives later than that behind the site's latest event.
     """
     flagged = with_formula_score(decoded).filter(F.col("is_anomaly") == 1).select(
         "site_id", "timestamp", *ARRIVAL, "score")

@@ -16,6 +16,7 @@ from kpiwatch.operators import reports as RP
 from kpiwatch.operators.quality import classify_readings, clean_readings, quarantined_readings
 from kpiwatch.operators.scoring import ensemble, forest_batch_score, forest_online_score
 from kpiwatch.operators.sequence import with_streak
+from kpiwatch.plans import quality
 from kpiwatch.sources.events import decode_events
 
 T0 = dt.datetime(2024, 1, 1)
@@ -215,19 +216,27 @@ def test_ingest_rules_on_dirty_rows(spark):
 
 
 def test_decode_odd_payloads(spark):
-    # Made-up topic messages: good, text number, missing site, bad time, truncated JSON.
+    # Made-up topic messages: good, text number, missing site, bad time, truncated JSON, values that
+    # are no finite number, and text that isn't one JSON object.
     msgs = [
         (0, 1, '{"site_id": "S1", "timestamp": "2025-06-13T00:00:00", "rsrq_avg": -11.5, "connected_users": 54.9}'),
         (0, 2, '{"site_id": "S1", "timestamp": "2025-06-13 00:05:00.5Z", "latency_ms": "31.5"}'),
         (0, 3, '{"timestamp": "2025-06-13T00:10:00+02:00", "latency_ms": "abc"}'),
         (0, 4, '{"site_id": "S1", "timestamp": "not-a-time"}'),
         (0, 5, '{"site_id": "S1", "timestamp": "2025-06-13T00:15:00", "rsrq'),
+        (0, 6, '{"site_id": "S1", "timestamp": "2025-06-13T00:20:00", "latency_ms": "NaN", "connected_users": "NaN"}'),
+        (0, 7, '{"site_id": "S1", "timestamp": "2025-06-13T00:25:00", "connected_users": 1e30}'),
+        (0, 8, "{'site_id': 'S1', 'timestamp': '2025-06-13T00:30:00'}"),
+        (0, 9, '{"site_id": "S1", "timestamp": "2025-06-13T00:35:00"} more'),
+        (0, 10, '{"site_id": "S1", "timestamp": "2025-06-13T00:35:00"}] {}'),
+        (0, 11, '[{"site_id": "S1", "timestamp": "2025-06-13T00:35:00"}]'),
     ]
     df = spark.createDataFrame([(p, o, None, m, ts(0)) for p, o, m in msgs],
                                "kafka_partition int, kafka_offset bigint, msg_key string, payload string, "
                                "received_at timestamp")
     out = {r.kafka_offset: r for r in decode_events(df).collect()}
-    assert sorted(out) == [1, 2, 3]
+    assert sorted(out) == [1, 2, 3, 6, 7]
+    assert out[6].latency_ms == 0.0 and out[6].connected_users == 0 and out[7].connected_users == 0
     assert out[1].connected_users == 54 and out[1].latency_ms == 0.0
     assert out[2].latency_ms == 31.5 and out[2].timestamp == dt.datetime(2025, 6, 13, 0, 5, 0, 500000)
     assert out[3].site_id == "unknown" and out[3].timestamp == dt.datetime(2025, 6, 12, 22, 10)
@@ -299,3 +308,11 @@ def test_confusion_from_score_table_equals_direct_count(spark):
     out = {r["model"]: r for r in EV.compare_models(
         df.withColumnRenamed("y", "is_anomaly").withColumnRenamed("score", "ensemble_score")).collect()}
     assert out["ensemble"]["tp"] + out["ensemble"]["fn"] == sum(1 for m, s, y in rows if s is not None and y == 1)
+
+
+def test_validation_sees_a_missing_column(spark, data_root, tmp_path):
+    readings = spark.read.parquet(f"{data_root}/sf0.001/kpi_readings.parquet")
+    readings.drop("latency_ms").write.parquet(str(tmp_path / "kpi_readings.parquet"))
+    report = {r.rule: r.n_violations for r in quality.validate_kpi_readings(spark, str(tmp_path)).collect()}
+    assert report["required_columns"] == 1
+    assert "range:latency_ms" not in report and "range:rsrp_avg" in report

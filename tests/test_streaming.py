@@ -1,5 +1,7 @@
 """Streams give the batch answer for any split into micro-batches and across a restart."""
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.compute as pc
@@ -47,7 +49,7 @@ def test_many_micro_batches_equal_batch(spark, tmp_path, build, sql):
     assert_same(got, duck(base), sql)
 
 
-def run_cooldown(spark, src, out, checkpoint, files_per_trigger, lateness_hours=48.0):
+def run_cooldown(spark, src, out, checkpoint, files_per_trigger, lateness_hours=None):
     changes = S.cooldown_changes(decode_events(S.event_stream(spark, src, files_per_trigger)),
                                  lateness_hours=lateness_hours)
     S.run_until_done(S.write_changes(changes, out, checkpoint))
@@ -78,10 +80,9 @@ def test_cooldown_late_alert_retracts_kept_one(spark, tmp_path):
     src.mkdir()
     pq.write_table(table.filter(pc.fill_null(late_first, True)), str(src / "part-000.parquet"))
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    # The older half is up to the whole table's span late, so the lateness bound covers a week.
-    run_cooldown(spark, str(src), out, cp, 1, lateness_hours=168.0)
+    run_cooldown(spark, str(src), out, cp, 1)
     pq.write_table(table.filter(pc.invert(pc.fill_null(late_first, True))), str(src / "part-001.parquet"))
-    got = run_cooldown(spark, str(src), out, cp, 1, lateness_hours=168.0)
+    got = run_cooldown(spark, str(src), out, cp, 1)
     assert spark.read.parquet(out).filter("NOT kept").count() > 0
     assert_same(got, duck(base), events.EVENT_COOLDOWN_SQL)
 
@@ -118,3 +119,18 @@ def test_first_deliveries_after_restart(spark, tmp_path):
     tables = S.stream_first_deliveries(spark, str(src), out, max_files_per_trigger=1)
     got = spark.read.parquet(tables["readings"]).drop("batch")
     assert_same(got, duck(base), events.FIRST_DELIVERIES_SQL)
+
+
+def test_cooldown_places_alerts_of_any_lateness(spark, tmp_path):
+    # Made-up alerts of one site: those at hours 0 and 30 arrive after those at hours 50 and 160.
+    start = dt.datetime(2025, 6, 2)
+    src, out, cp = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "cp")
+    for batch, hours in enumerate([(50, 160), (0, 30)]):
+        rows = [(0, batch * 10 + i, "S", json.dumps({
+            "site_id": "S", "timestamp": (start + dt.timedelta(hours=h)).isoformat(), "rsrq_avg": -25, "throughput_mbps": 0,
+            "latency_ms": 5000, "packet_loss_pct": 100, "prb_utilization": 1}), start + dt.timedelta(days=9 + batch))
+            for i, h in enumerate(hours)]
+        spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, msg_key string, payload string, received_at timestamp") \
+            .coalesce(1).write.mode("append").parquet(str(src))
+        kept = run_cooldown(spark, str(src), out, cp, 1)
+    assert sorted((t - start).total_seconds() / 3600 for (t,) in kept.select("timestamp").collect()) == [0, 30, 160]
