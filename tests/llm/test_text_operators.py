@@ -70,7 +70,7 @@ def test_contamination_equals_brute_force(spark):
     text_session(spark)
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    split = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    split = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     got = {r.doc_id: r for r in decontamination.contamination(table(spark, texts), bench).collect()}
     for i, text in enumerate(texts):
         own, hit, found = split(text), set(), set()
@@ -181,7 +181,7 @@ def test_nearest_equals_brute_force(spark):
     whole = {i: [math.floor(256 * x) for x in v] for i, v in enumerate(vectors) if v and all(x is not None and math.isfinite(x) for x in v)}
     want = set()
     for q in (i for i in whole if i % 7 == 3):
-        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)  # noqa: B905
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
         want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])}
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in got} == want
     assert nearest_vectors.nearest(df.limit(0), df["vec_id"] == 0).count() == 0
