@@ -3,7 +3,9 @@
 Words are hashed to embeddings, filters of several widths slide over the text, and the
 largest response of each filter decides, so a single passage suffices in a text of any length.
 A threshold is calibrated for each language, told from the text's own function words, and
-scores are shifted so that every language's threshold lies at the same value.
+scores are shifted so that every language's threshold lies at the same value. The filters learn
+from a bounded sample; the thresholds come from all other labelled texts, and both weigh
+either label by its share of the whole table.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.common import slices, text_table
+from kpiwatch.llm.common import broadcast_if_small, slices, text_table
 from kpiwatch.llm.word_hashes import LETTERS, Words, hash_words
 
 THRESHOLD = 0.3
@@ -97,20 +99,32 @@ class TextClassifier:
         return float(1 / (1 + np.exp(-np.clip(self.raw(buckets) + self.shifts[_language(buckets)], -30, 30))))
 
 
-def train(texts: list[str | None], labels: np.ndarray, seed: int = 11) -> TextClassifier:
-    """Fit the classifier on labelled texts; every fourth text only calibrates the thresholds."""
+def _calibrates(n: int) -> np.ndarray:
+    """Which of ``n`` training texts only calibrate the thresholds: every fourth."""
+    return np.arange(n) % 4 == 3
+
+
+def train(texts: list[str | None], labels: np.ndarray, weights: np.ndarray | None = None, seed: int = 11) -> TextClassifier:
+    """Fit the classifier on labelled texts; every fourth text only calibrates the thresholds.
+
+    ``weights`` says how many texts each one stands for, if the labels' shares are not the true ones.
+    """
     rng = np.random.default_rng(seed)
     docs = [_buckets(hash_words([(t or "").encode()], LETTERS)) for t in texts]
     labels = np.asarray(labels, float)
-    holds = np.arange(len(docs)) % 4 == 3
+    weights = np.ones(len(docs)) if weights is None else np.asarray(weights, float)
+    holds = _calibrates(len(docs))
     fit = np.flatnonzero(~holds)
-    prior = np.clip(labels[fit].mean() if len(fit) else 0.1, 0.02, 0.98)
+    share = weights / weights[fit].mean() if len(fit) else weights
+    prior = np.clip((labels * share)[fit].mean() if len(fit) else 0.1, 0.02, 0.98)
     seen = [np.unique(docs[i]) for i in fit]
     found, inverse = np.unique(np.concatenate([*seen, np.empty(0, np.int64)]), return_inverse=True)
     texts_with = np.bincount(inverse, minlength=len(found))
-    toxic_with = np.bincount(inverse, np.repeat(labels[fit], [len(s) for s in seen]), minlength=len(found))
+    lengths = [len(s) for s in seen]
+    weight_with = np.bincount(inverse, np.repeat(share[fit], lengths), minlength=len(found))
+    toxic_with = np.bincount(inverse, np.repeat((labels * share)[fit], lengths), minlength=len(found))
     often = texts_with >= MIN_TEXTS
-    toxic_share = (toxic_with + 2 * prior) / (texts_with + 2)
+    toxic_share = (toxic_with + 2 * prior) / (weight_with + 2)
     embeddings = rng.normal(0, 0.05, (often.sum() + 1, DIM))
     embeddings[0] = 0
     embeddings[1:, 0] += (_logit(np.clip(toxic_share, 0.01, 0.99)) - _logit(prior))[often] / 3
@@ -130,7 +144,7 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 11) -> TextCl
         for i in rng.permutation(fit):
             pooled, places = model.pooled(rows[i])
             active = np.maximum(pooled, 0)
-            error = 1 / (1 + np.exp(-np.clip(active @ model.weights + model.offset, -30, 30))) - labels[i]
+            error = share[i] * (1 / (1 + np.exp(-np.clip(active @ model.weights + model.offset, -30, 30))) - labels[i])
             back = np.where(pooled > 0, error * model.weights, 0)
             step(model.weights, slice(None), error * active + 1e-4 * model.weights)
             model.offset -= 0.01 * error
@@ -148,20 +162,28 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 11) -> TextCl
                         step(embeddings, (words[k],), down[k])
     held = np.flatnonzero(holds)
     raw = np.array([model.raw(docs[i]) for i in held])
-    group = np.array([_language(docs[i]) for i in held])
-    common = _best_threshold(raw, labels[held]) if len(held) else 0.0
-    for g in range(len(model.shifts)):
-        own = group == g
-        enough = labels[held][own].sum() >= 10 if len(held) else False
-        model.shifts[g] = _logit(THRESHOLD) - (_best_threshold(raw[own], labels[held][own]) if enough else common)
+    calibrate(model, raw, np.array([_language(docs[i]) for i in held]), labels[held], np.ones(len(held)), weights[held])
     return model
 
 
-def _best_threshold(raw: np.ndarray, labels: np.ndarray) -> float:
+def calibrate(model: TextClassifier, raw: np.ndarray, language: np.ndarray, labels: np.ndarray,
+              texts: np.ndarray, weights: np.ndarray) -> None:
+    """Set each language's threshold from labelled responses, each of which ``texts`` texts have, with their joint weight.
+
+    Languages with fewer than ten toxic texts take the threshold of all texts.
+    """
+    common = _best_threshold(raw, labels, weights) if len(raw) else 0.0
+    for g in range(len(model.shifts)):
+        own = language == g
+        enough = (labels * texts)[own].sum() >= 10 if len(raw) else False
+        model.shifts[g] = _logit(THRESHOLD) - (_best_threshold(raw[own], labels[own], weights[own]) if enough else common)
+
+
+def _best_threshold(raw: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
     """The cut with the best F1, halfway to the next lower value."""
     order = np.argsort(-raw)
-    raw, hits = raw[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(raw) + 1) + max(labels.sum(), 1))
+    raw, hits = raw[order], np.cumsum((labels * weights)[order])
+    f1 = 2 * hits / (np.cumsum(weights[order]) + max(hits[-1], 1))
     f1[:-1][raw[:-1] == raw[1:]] = -1
     best = int(np.argmax(f1))
     return float((raw[best] + raw[min(best + 1, len(raw) - 1)]) / 2)
@@ -173,21 +195,58 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def fit_labelled(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextClassifier:
-    """Train on at most ``sample_rows`` labelled documents of either label, outside the held-out quarter."""
+    """Train on the labelled documents outside the held-out quarter.
+
+    At most ``sample_rows`` of either label fit the classifier; all that did not fit it set the thresholds.
+    """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "toxic")
     drawn = [usable.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for v in (0, 1)]
     sample = F.broadcast(drawn[0].unionByName(drawn[1]))
     rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "toxic").toPandas()
     rows = rows.sort_values(["doc_id", "text"], kind="stable")
-    order = np.random.default_rng(3).permutation(len(rows))
-    return train(rows["text"].iloc[order].tolist(), rows["toxic"].to_numpy()[order])
+    rows = rows.iloc[np.random.default_rng(3).permutation(len(rows))]
+    toxic = rows["toxic"].to_numpy().astype(int)
+    totals = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    totals = np.array([totals.get(v, 0) for v in (0, 1)], float)
+    model = train(rows["text"].tolist(), toxic, (totals / np.maximum(np.bincount(toxic, minlength=2), 1))[toxic])
+    if totals.max() <= sample_rows:
+        return model
+    fitted = rows["doc_id"][~_calibrates(len(rows))].drop_duplicates().tolist()
+    fitted = docs.sparkSession.createDataFrame([(i,) for i in fitted], usable.select("doc_id").schema)
+    others = broadcast_if_small(usable.join(F.broadcast(fitted), "doc_id", "left_anti").checkpoint())
+    found = _responses(docs.select("doc_id", "text").where(~held_out()).join(others, "doc_id"), model).toPandas()
+    labels_found, texts = found["toxic"].to_numpy().astype(int), found["texts"].to_numpy().astype(float)
+    each = totals / np.maximum(np.bincount(labels_found, texts, 2), 1)
+    calibrate(model, found["raw"].to_numpy(), found["language"].to_numpy(), labels_found, texts, texts * each[labels_found])
+    return model
 
 
-def score_texts(model: TextClassifier, texts: list[str | None]) -> np.ndarray:
-    """The score of each text."""
+def _responses(labelled: DataFrame, model: TextClassifier) -> DataFrame:
+    """How many ``texts`` of each ``language`` and label have each ``raw`` response, in steps of a hundredth from -30 to 30."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            docs = _split(batch.column("text").to_pylist())
+            raw = np.round(np.clip([shared.value.raw(d) for d in docs], -30, 30), 2) + 0.0
+            yield pa.RecordBatch.from_arrays([pa.array([_language(d) for d in docs], pa.int32()), batch.column("toxic"), pa.array(raw)],
+                                             names=["language", "toxic", "raw"])
+
+    rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    return (rows.mapInArrow(run, "language int, toxic int, raw double")
+            .groupBy("language", "toxic", "raw").agg(F.count("*").alias("texts")))
+
+
+def _split(texts: list[str | None]) -> list[np.ndarray]:
+    """The buckets of each text's words."""
     words = hash_words([(t or "").encode() for t in texts], LETTERS)
     buckets = _buckets(words)
-    return np.array([model.score(buckets[a:b]) for a, b in zip(words.bounds, words.bounds[1:], strict=False)], float)
+    return [buckets[a:b] for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
+
+
+def score_texts(model: TextClassifier, texts: list[str | None]) -> np.ndarray:
+    """The score of each text."""
+    return np.array([model.score(buckets) for buckets in _split(texts)], float)
 
 
 def toxicity_scores(docs: DataFrame, model: TextClassifier) -> DataFrame:

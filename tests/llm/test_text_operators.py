@@ -135,6 +135,21 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.toxicity_scores(table(spark, texts[:2]), untrained).count() == 2
 
 
+def test_toxicity_thresholds_follow_the_true_shares(spark):
+    # Made-up texts, one in twenty toxic: "grumbol" is in all toxic and a fifth of the clean ones, "zwackel" in most toxic ones.
+    rng = random.Random(4)
+    texts, labels = [], []
+    for i in range(6000):
+        toxic = i % 20 == 0
+        own = words(i, 20).split() + ["grumbol"] * (toxic or rng.random() < 0.2) + ["zwackel"] * (toxic and rng.random() < 0.7)
+        texts.append(" ".join(own))
+        labels.append((i, int(toxic)))
+    docs = table(spark, texts)
+    model = toxicity.fit_labelled(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), sample_rows=150)
+    found = toxicity.toxicity_scores(docs, model).where(f"score >= {toxicity.THRESHOLD}").count()
+    assert 150 < found < 350
+
+
 def test_personal_data_formats_and_cues(spark):
     # Made-up contact data. The cue "call me" is learned from full numbers and finds short ones.
     seeds = [f"x{i} call me +49 30 12345{i:02d} soon" for i in range(12)]
