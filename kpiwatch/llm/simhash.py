@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.common import broadcast_if_small, text_table
+from kpiwatch.llm.common import broadcast_if_small, text_hash, text_table
 from kpiwatch.llm.components import connected_components
 
 SEED = 42
@@ -48,16 +48,17 @@ def simhash(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marks.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(marks.view(np.int64))],
+                                             names=["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(F.col("text")).alias("text_hash"),
+                       F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def links(marks: DataFrame, max_distance: int = 3, segments: int = 2) -> DataFrame:
@@ -82,6 +83,13 @@ def links(marks: DataFrame, max_distance: int = 3, segments: int = 2) -> DataFra
             .where((F.col("a") < F.col("b")) & near).select("a", "b"))
 
 
+def _components(firsts: DataFrame, max_distance: int) -> DataFrame:
+    """``firsts`` (one row for each ``fingerprint``) with ``component``, equal for all that links join."""
+    groups = connected_components(links(firsts.select("fingerprint"), max_distance))
+    return (firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("component", F.coalesce("component", "fingerprint")).checkpoint())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
 
@@ -90,28 +98,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     with a null ``doc_id`` take part, but a component's id is null only if all its ids are.
     Other columns are ignored.
     """
-    marks = fingerprints(docs, shingle_words).checkpoint()
-    firsts = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(links(firsts.select("fingerprint"), max_distance))
-    named = (firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-             .withColumn("component", F.coalesce("component", "fingerprint")).checkpoint())
+    marks = fingerprints(docs, shingle_words).select("doc_id", "fingerprint").checkpoint()
+    named = _components(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), max_distance)
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (marks.join(named.join(ids, "component").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with only the document of the smallest ``doc_id`` of each near-duplicate group.
+    """``docs`` with only one document of each near-duplicate group: that of the smallest ``doc_id``, null last.
 
-    Of rows that share that ``doc_id``, one stays. Other columns are kept as they are.
+    Documents are told apart by id and text, so ids may be null or stand for several texts.
+    Other columns are kept as they are.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    ids = (groups.groupBy(F.col("doc_id").alias("own_id"))
-           .agg(F.count("*").alias("rows"), F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first"))
-           .where("rows > 1 or not first").checkpoint())
-    same = F.col("doc_id").eqNullSafe(F.col("own_id"))
-    alone = docs.join(broadcast_if_small(ids), same, "left_anti")
-    repeated = docs.join(broadcast_if_small(ids.where("first")), same, "left_semi").dropDuplicates(["doc_id"])
+    marks = fingerprints(docs, shingle_words).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    named = _components(marks.groupBy("fingerprint").agg(first), max_distance)
+    firsts = (named.groupBy("component").agg(F.min("first").alias("first"))
+              .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")))
+    rows = marks.groupBy(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash")).agg(F.count("*").alias("rows"))
+    keys = (rows.join(firsts, F.col("own_id").eqNullSafe(F.col("first_id")) & (F.col("own_hash") == F.col("first_hash")), "left")
+            .select("own_id", "own_hash", "rows", F.col("first_hash").isNotNull().alias("first"))
+            .where("rows > 1 or not first").checkpoint())
+    same = docs["doc_id"].eqNullSafe(F.col("own_id")) & (text_hash(docs["text"]) == F.col("own_hash"))
+    alone = docs.join(broadcast_if_small(keys), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(keys.where("first")), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return alone.unionByName(repeated)
 
 

@@ -116,6 +116,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(str(r.doc_id) for r in kept) == sorted(str(i) for i in marks if root(i) == i)
 
 
+def test_one_of_each_group_stays_without_unique_ids(spark):
+    texts = [words(s, 60) for s in range(12)]
+    ids = [None] * 5 + [7] * 5 + [8, 9]
+    docs = table(spark, texts + [texts[0], texts[5], texts[10], texts[11]], ids + [None, 7, None, 3])
+    kept = simhash.keep_one_of_each(docs).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(zip(ids[:11] + [3], texts, strict=True))
+
+
 def test_toxicity_learns_from_labels(spark):
     # Made-up texts: a label follows from one of three made-up insults.
     rng = random.Random(2)
