@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.common import ASCII_UPPER, broadcast_if_small, text_table
+from kpiwatch.llm.common import ASCII_UPPER, broadcast_if_small, text_hash, text_table
 
 #: What separates words; letters of any script and digits belong to words.
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -51,11 +51,16 @@ def item_windows(items: DataFrame, window_words: int) -> DataFrame:
     return each.groupBy("window", "n").agg(F.collect_set("item_id").alias("items"))
 
 
+def _same_document(docs: DataFrame) -> Column:
+    """Whether a row of ``docs`` is the document of ``hit_id`` and ``hit_hash``; ids may be null or stand for several texts."""
+    return docs["doc_id"].eqNullSafe(F.col("hit_id")) & (text_hash(docs["text"]) == F.col("hit_hash"))
+
+
 def occurrences(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
-    """Each place where a window occurs: ``doc_id``, ``start`` and ``end`` (words from 1), ``items``."""
+    """Each place where a window occurs: ``doc_id``, ``text_hash``, ``start`` and ``end`` (words from 1), ``items``."""
     windows = item_windows(items, window_words).checkpoint()
     lengths = sorted(r["n"] for r in windows.select("n").distinct().collect())  # at most window_words values
-    words = docs.select("doc_id", split_words("text").alias("w"))
+    words = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), split_words("text").alias("w"))
     found = None
     for n in lengths:
         block = (n + 1) // 2
@@ -71,28 +76,29 @@ def occurrences(docs: DataFrame, items: DataFrame, window_words: int = 10) -> Da
                             F.slice("w", first, i + n - first).alias("near"))
 
         hits = (words.where(F.size("w") >= n)
-                .select("doc_id", F.explode(F.transform(F.sequence(F.lit(1), F.size("w") - block + 1, F.lit(block)), around)).alias("b"))
-                .select("doc_id", "b.*").join(broadcast_if_small(blocks), "probe")
+                .select("doc_id", "text_hash",
+                        F.explode(F.transform(F.sequence(F.lit(1), F.size("w") - block + 1, F.lit(block)), around)).alias("b"))
+                .select("doc_id", "text_hash", "b.*").join(broadcast_if_small(blocks), "probe")
                 .where(F.size("near") >= n)
-                .select("doc_id", "first",
+                .select("doc_id", "text_hash", "first",
                         F.posexplode(F.transform(F.sequence(F.lit(1), F.size("near") - n + 1),
                                                  lambda i: _plain(_run("near", i, n)))).alias("at", "window"))
                 .join(broadcast_if_small(own), "window")
-                .select("doc_id", (F.col("first") + F.col("at")).alias("start"),
+                .select("doc_id", "text_hash", (F.col("first") + F.col("at")).alias("start"),
                         (F.col("first") + F.col("at") + n - 1).alias("end"), "items"))
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        return docs.sparkSession.createDataFrame([], "doc_id long, start int, end int, items array<string>")
+        return docs.sparkSession.createDataFrame([], "doc_id long, text_hash long, start int, end int, items array<string>")
     return found
 
 
 def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
     """For every row of ``docs``: words, words inside any occurrence, and the items that occur.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``item_ids`` (sorted as strings),
+    Returns ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, ``n_items``, ``item_ids`` (sorted as strings),
     ``spans`` (merged word ranges, from 1, end included) and ``contaminated``. Null texts and
-    texts without words have no hits; rows that repeat a ``doc_id`` share its hits; a null
-    ``doc_id`` is an id like others. Other columns are ignored.
+    texts without words have no hits; each row has the hits of its own text only, also where
+    ``doc_id`` is null or repeated. Other columns are ignored.
     """
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
@@ -103,12 +109,13 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
                      F.array(F.struct(F.element_at(done, -1)["start"].alias("start"),
                                       F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end")))),
         ).otherwise(F.concat(done, F.array(s))))
-    hits = (occurrences(docs, items, window_words).groupBy(F.col("doc_id").alias("hit_id"))
+    hits = (occurrences(docs, items, window_words).groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
             .agg(merged.alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")))
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"] + 1)
-    sizes = docs.select("doc_id", F.size(split_words("text")).cast("long").alias("n_words"))
-    return (sizes.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
-            .select("doc_id", "n_words", F.coalesce(covered, F.lit(0).cast("long")).alias("n_hit"),
+    sizes = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.size(split_words("text")).cast("long").alias("n_words"))
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
+    return (sizes.join(hits, same, "left")
+            .select("doc_id", "text_hash", "n_words", F.coalesce(covered, F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
@@ -117,18 +124,19 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
     """``docs`` without the documents in which a window of an item occurs; columns stay as they are."""
-    hits = occurrences(docs, items, window_words).select(F.col("doc_id").alias("hit_id")).distinct().checkpoint()
-    return docs.join(broadcast_if_small(hits), F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    hits = (occurrences(docs, items, window_words)
+            .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct().checkpoint())
+    return docs.join(broadcast_if_small(hits), _same_document(docs), "left_anti")
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
     """``docs`` with the words inside any occurrence cut out of ``text``, with what stood before each."""
     spans = (contamination(docs, items, window_words).where("contaminated").distinct()
-             .select(F.col("doc_id").alias("hit_id"), F.col("spans").alias("hit_spans")))
+             .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), F.col("spans").alias("hit_spans")))
     word = SEPARATOR.replace("[", "[^", 1)
     pieces = F.regexp_extract_all("text", F.lit(f"{SEPARATOR}*{word}+|{SEPARATOR}+$"), F.lit(0))
     kept = F.filter(pieces, lambda _, i: ~F.exists("hit_spans", lambda s: (i + 1).between(s["start"], s["end"])))
-    return (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
+    return (docs.join(spans, _same_document(docs), "left")
             .withColumn("text", F.when(F.col("hit_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "")))
             .select(*[docs[c] if c != "text" else F.col("text") for c in docs.columns]))
 

@@ -90,6 +90,16 @@ def test_contamination_equals_brute_force(spark):
     assert decontamination.contamination(table(spark, texts), bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_contamination_stays_with_its_own_text(spark):
+    texts = [words(5, 12), words(1, 30), words(5, 12) + " tail", words(2, 30), words(3, 30)]
+    docs = table(spark, texts, [None, None, 7, 7, 8])
+    bench = spark.createDataFrame([(0, words(5, 12))], "item_id long, text string")
+    clean = {texts[1], texts[3], texts[4]}
+    assert {r.text for r in decontamination.remove_contaminated(docs, bench).collect()} == clean
+    assert {r.n_words for r in decontamination.contamination(docs, bench).where("contaminated").collect()} == {12, 13}
+    assert clean < {r.text for r in decontamination.remove_passages(docs, bench).collect()}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = words(3, 400).split()
     texts = [None, "", "one two", "ONE  two"] + [words(s, 60) for s in range(20)]
