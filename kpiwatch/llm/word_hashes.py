@@ -17,10 +17,9 @@ NOT_SPACE = np.array([b not in b" \t\n\r\x0b\x0c" for b in range(256)])
 
 @dataclass
 class Words:
-    """Words of several texts: their 64-bit hashes, last bytes, and each text's first word (and one end)."""
+    """Words of several texts: their 64-bit hashes, and each text's first word (and one end)."""
 
     hashes: np.ndarray
-    last_bytes: np.ndarray
     bounds: np.ndarray
 
 
@@ -34,7 +33,7 @@ def hash_words(texts: list[bytes], word_bytes: np.ndarray) -> Words:
     starts, ends = change[::2], change[1::2]
     bounds = np.searchsorted(starts, edges)
     if not len(starts):
-        return Words(np.empty(0, np.uint64), np.empty(0, np.uint8), bounds)
+        return Words(np.empty(0, np.uint64), bounds)
     lengths = ends - starts
     firsts = np.cumsum(lengths) - lengths
     with np.errstate(over="ignore"):
@@ -44,4 +43,4 @@ def hash_words(texts: list[bytes], word_bytes: np.ndarray) -> Words:
         h ^= h >> np.uint64(32)
         h *= _STEP
         h ^= h >> np.uint64(29)
-    return Words(h, data[ends - 1], bounds)
+    return Words(h, bounds)

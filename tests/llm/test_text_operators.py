@@ -203,6 +203,14 @@ def test_language_model_scores(spark):
     assert all(s <= 0 for s in scores.values())
 
 
+def test_language_model_learns_word_pairs(spark):
+    # "ax" and "bx" end alike, but other words follow them.
+    texts = ["ax one bx two"] * 30 + ["bx two ax one"] * 30 + ["ax one", "ax two", "bx one", "bx two"]
+    docs = table(spark, texts)
+    scores = {r.doc_id: r.score for r in language_model.log_probabilities(docs, docs["doc_id"] < 60).collect()}
+    assert min(scores[60], scores[63]) > max(scores[61], scores[62]) + 1
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [[float(x) for x in rng.normal(0, 0.3, 8)] for _ in range(300)]
