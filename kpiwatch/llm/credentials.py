@@ -37,7 +37,11 @@ IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:access_?key_?id|client_?id|accoun
                         re.ASCII | re.IGNORECASE)
 ENDPOINT = re.compile(r"""(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]{1,14}://[^\s"'<>]++|(?<![A-Za-z0-9])(?:host|server|endpoint)["']?\x20{0,8}[:=]\x20{0,8}["']?[\w.:-]{4,}+""",
                       re.ASCII | re.IGNORECASE)
-WORD = re.compile(r"[A-Za-z0-9+/_=-]{16,}+")
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
+#: Each match of a pattern holds one of these words in some case. Most texts hold none, so their slower search is left out.
+ASSIGN_WORDS = ("passw", "secret", "token", "api")
+IDENTIFIER_WORDS = ("access", "client", "account", "user", "login")
+ENDPOINT_WORDS = ("://", "host", "server", "endpoint")
 #: Bits a character from which a word with letters and digits looks random.
 MIN_ENTROPY = 3.0
 BLANK_LINE = re.compile(r"\n[ \t\r]*+\n")
@@ -48,9 +52,13 @@ REACH = 300
 SPAN = "struct<start:int,kind_no:int,end:int>"
 
 
-def certain_spans(text: str) -> list[tuple[int, int, int]]:
+def _matches(pattern: re.Pattern, text: str, lowered: str, words: tuple[str, ...]) -> Iterator[re.Match]:
+    return pattern.finditer(text) if any(word in lowered for word in words) else iter(())
+
+
+def certain_spans(text: str, lowered: str) -> list[tuple[int, int, int]]:
     """``(start, number of the kind, end)`` of every assigned secret, key id and hexadecimal string, in order."""
-    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
+    spans = [(m.start(), 0, m.end()) for m in _matches(ASSIGN, text, lowered, ASSIGN_WORDS) if len(m[2]) >= MIN_ASSIGNED]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= MIN_ACCESS]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(spans)
@@ -62,11 +70,15 @@ def _looks_random(word: str) -> bool:
     return -sum(n / len(word) * math.log2(n / len(word)) for n in Counter(word).values()) >= MIN_ENTROPY
 
 
-def weak_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Possible parts of credentials that touch neither a certain span nor each other, in order."""
-    found = [(m.start(1), 3, m.end(1)) for m in IDENTIFIER.finditer(text)]
-    found += [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)]
-    found += [(m.start(), 4, m.end()) for m in WORD.finditer(text) if _looks_random(m[0])]
+def weak_spans(text: str, lowered: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Possible parts of credentials that touch neither a certain span nor each other, in order.
+
+    Random-looking words are not looked for in a text without any identifier or endpoint, where they can't be reported.
+    """
+    found = [(m.start(1), 3, m.end(1)) for m in _matches(IDENTIFIER, text, lowered, IDENTIFIER_WORDS)]
+    found += [(m.start(), 5, m.end()) for m in _matches(ENDPOINT, text, lowered, ENDPOINT_WORDS)]
+    if found or any(KINDS[kind] == "access" for _, kind, _ in certain):
+        found += [(m.start(), 4, m.end()) for m in WORD.finditer(text) if _looks_random(m[0])]
     free, end, ahead, covered = [], 0, 0, 0
     for start, kind, stop in sorted(found):
         while ahead < len(certain) and certain[ahead][0] < stop:
@@ -87,8 +99,10 @@ def _scan(docs: DataFrame) -> DataFrame:
         for batch in batches:
             base, parts = [], []
             for text in batch.column("text").to_pylist():
-                certain = certain_spans(text or "")
-                weak = weak_spans(text or "", certain)
+                text = text or ""
+                lowered = text.lower()
+                certain = certain_spans(text, lowered)
+                weak = weak_spans(text, lowered, certain)
                 breaks = [m.start() for m in BLANK_LINE.finditer(text)] if weak else []
                 base.append([dict(zip(("start", "kind_no", "end"), s)) for s in certain])
                 parts.append([{"scope": bisect(breaks, a), "start": a, "kind_no": k, "end": b} for a, k, b in certain + weak] if weak else [])
