@@ -28,24 +28,29 @@ def parse_timestamp(text: Column) -> Column:
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_payload(payload: Column) -> Column:
-    """The fields of a payload that is one JSON object and nothing else; null for any other text.
+#: Stands behind the payload in the text that is parsed, so that it shows where the payload ends.
+END = "end of payload"
 
-    The parser stops after the first value, so the payload is parsed as the only element of an
-    array and, to rule out text that closes the array itself, as the value of a field.
+
+def with_fields(events: DataFrame) -> DataFrame:
+    """``events`` with ``fields``, those of a payload that is one JSON object and nothing else; null for any other text.
+
+    The parser stops after the first value, so the payload is parsed as the first of two elements
+    of an array: other text, or text that closes the array itself, moves or hides the second. The
+    parsed array comes from a generator, which the optimizer doesn't copy into the expressions that
+    use it. So each message is parsed once.
     """
-    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(EVENT_PAYLOAD), JSON_OPTIONS)
-    field = F.from_json(F.concat(F.lit('{"m":'), payload, F.lit("}")), "m string", JSON_OPTIONS)["m"]
-    whole = payload.rlike(r"^\s*\{") & (F.size(elements) == 1) & field.isNotNull()
-    return F.when(whole, F.get(elements, F.lit(0)))
+    pair = F.from_json(F.concat(F.lit("["), "payload", F.lit(f',{{"site_id":"{END}"}}]')), T.ArrayType(EVENT_PAYLOAD), JSON_OPTIONS)
+    parsed = events.select("*", F.explode(F.array(pair)).alias("_pair"))
+    whole = F.col("payload").rlike(r"^\s*\{") & (F.size("_pair") == 2) & (F.get("_pair", F.lit(1))["site_id"] == END)
+    return parsed.withColumn("fields", F.when(whole, F.get("_pair", F.lit(0)))).drop("_pair")
 
 
-def decoded_columns(payload: Column) -> dict[str, Column]:
-    """Typed reading fields of a payload, with the consumer's defaults for missing values.
+def decoded_columns(p: Column) -> dict[str, Column]:
+    """Typed reading from the fields of a payload, with the consumer's defaults for missing values.
 
     Text that spells no finite number, and a user count beyond a long, count as missing.
     """
-    p = parse_payload(payload)
     out: dict[str, Column] = {
         "site_id": F.coalesce(p["site_id"], F.lit("unknown")),
         "timestamp": parse_timestamp(p["timestamp"]),
@@ -64,16 +69,16 @@ def decode_events(events: DataFrame) -> DataFrame:
     Every other message is a decoding error (see :func:`decoding_errors`). Repeated
     deliveries are kept, one row each, with their partition, offset and arrival time.
     """
-    cols = decoded_columns(F.col("payload"))
-    return events.select("kafka_partition", "kafka_offset", "received_at", *[v.alias(k) for k, v in cols.items()]).filter(
+    cols = decoded_columns(F.col("fields"))
+    return with_fields(events).select("kafka_partition", "kafka_offset", "received_at", *[v.alias(k) for k, v in cols.items()]).filter(
         F.col("timestamp").isNotNull()
     ).select("kafka_partition", "kafka_offset", "site_id", "timestamp", *KPIS, "published_at", "received_at")
 
 
 def decoding_errors(events: DataFrame) -> DataFrame:
     """Messages that do not decode, with their offsets, for a quarantine table."""
-    ts = decoded_columns(F.col("payload"))["timestamp"]
-    return events.filter(ts.isNull()).select("kafka_partition", "kafka_offset", "msg_key", "payload", "received_at")
+    ts = decoded_columns(F.col("fields"))["timestamp"]
+    return with_fields(events).filter(ts.isNull()).select("kafka_partition", "kafka_offset", "msg_key", "payload", "received_at")
 
 
 def encode_readings(r: DataFrame, now: Column | None = None) -> Column:

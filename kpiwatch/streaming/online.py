@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kpiwatch.config import ANOMALY_THRESHOLD, DEFAULT_TIERS, KPIS
 from kpiwatch.operators.scoring import formula_event_score
-from kpiwatch.sources.events import decode_events, decoded_columns
+from kpiwatch.sources.events import decode_events, decoded_columns, decoding_errors, with_fields
 from kpiwatch.sources.schemas import KPI_EVENTS
 
 ARRIVAL = ["received_at", "kafka_partition", "kafka_offset"]
@@ -104,8 +104,7 @@ def stream_first_deliveries(spark: SparkSession, source: str, out_dir: str,
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
         fresh.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
-        ts = decoded_columns(F.col("payload"))["timestamp"]
-        batch.filter(ts.isNull()).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
+        decoding_errors(batch).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
 
     q = (event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -340,9 +339,9 @@ def offer_triggers(decoded: DataFrame, now=None) -> DataFrame:
 
 def counter_rows(raw_events: DataFrame) -> DataFrame:
     """One (metric, label) row per counted fact of each message, for a running count."""
-    d = decoded_columns(F.col("payload"))
+    d = decoded_columns(F.col("fields"))
     ok = d["timestamp"].isNotNull()
-    decoded = raw_events.select(ok.alias("_ok"), *[d[k].alias(k) for k in KPIS])
+    decoded = with_fields(raw_events).select(ok.alias("_ok"), *[d[k].alias(k) for k in KPIS])
     scored = with_formula_score(decoded)
     tier = tier_of(F.col("score"))
     trig = tier_of(F.col("score"), with_normal=False)

@@ -215,7 +215,7 @@ def test_ingest_rules_on_dirty_rows(spark):
     assert classify_readings(raw).filter("conflict").count() == 1
 
 
-def test_decode_odd_payloads(spark):
+def test_decode_odd_payloads(spark, capsys):
     # Made-up topic messages: good, text number, missing site, bad time, truncated JSON, values that
     # are no finite number, and text that isn't one JSON object.
     msgs = [
@@ -234,6 +234,8 @@ def test_decode_odd_payloads(spark):
     df = spark.createDataFrame([(p, o, None, m, ts(0)) for p, o, m in msgs],
                                "kafka_partition int, kafka_offset bigint, msg_key string, payload string, "
                                "received_at timestamp")
+    decode_events(df).explain()
+    assert capsys.readouterr().out.count("from_json") == 1
     out = {r.kafka_offset: r for r in decode_events(df).collect()}
     assert sorted(out) == [1, 2, 3, 6, 7]
     assert out[6].latency_ms == 0.0 and out[6].connected_users == 0 and out[7].connected_users == 0
