@@ -13,6 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Mean radius of the earth.
+EARTH_KM = 6371.0
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -53,7 +57,7 @@ def pop_std(cols: list[Column]) -> Column:
     return F.sqrt(var)
 
 
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = 6371.0) -> Column:
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_KM) -> Column:
     """Great-circle distance in kilometres between two points given in degrees."""
     rad = math.pi / 180.0
     dlat = (lat2 - lat1) * F.lit(rad)

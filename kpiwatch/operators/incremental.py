@@ -50,15 +50,18 @@ def _write(rows: DataFrame, folder: str, name: str, day: dt.date) -> None:
     rows.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(folder, name, f"load_date={day}"))
 
 
+def create_tables(spark: SparkSession, folder: str) -> None:
+    """Make the empty tables in ``folder``; tables that are there stay as they are."""
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("load_date").parquet(os.path.join(folder, name))
+
+
 def load_day(readings: DataFrame, day: dt.date, folder: str) -> None:
-    """Add the raw ``readings`` that arrived on ``day`` to the tables of ``folder``.
+    """Add the raw ``readings`` that arrived on ``day`` to the tables of ``folder``, made by :func:`create_tables`.
 
     Earlier days must be loaded first. Loading a day again gives the same tables.
     """
     spark = readings.sparkSession
-    for name, schema in SCHEMAS.items():
-        # Does nothing if the table is there.
-        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("load_date").parquet(os.path.join(folder, name))
     shared_dir(spark)
     start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     arrived = readings.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1))))
@@ -85,7 +88,7 @@ def load_day(readings: DataFrame, day: dt.date, folder: str) -> None:
 def load_new_days(readings: DataFrame, folder: str) -> DataFrame:
     """Load, in order, every arrival day of ``readings`` that isn't complete yet, and return the log."""
     spark = readings.sparkSession
-    spark.createDataFrame([], SCHEMAS["log"]).write.mode("ignore").partitionBy("load_date").parquet(os.path.join(folder, "log"))
+    create_tables(spark, folder)
     days = readings.select(F.to_date("ingested_at").alias("load_date")).where("load_date IS NOT NULL").distinct()
     for row in sorted(days.join(_table(spark, folder, "log"), "load_date", "left_anti").collect()):
         load_day(readings, row.load_date, folder)

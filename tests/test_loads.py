@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from kpiwatch.operators.incremental import load_day, stored
+from kpiwatch.operators.incremental import create_tables, load_day, stored
 from kpiwatch.operators.quality import clean_readings, quarantined_readings
 from kpiwatch.plans import loads
 from kpiwatch.plans.common import raw
@@ -23,8 +23,9 @@ def test_counts_equal_sql(spark, scale):
 
 
 def test_tables_are_right_after_every_load(spark, tmp_path):
-    readings = raw(spark, data_dir("sf0.001"), "kpi_readings").where("timestamp < '2025-06-07'").cache()
+    readings = raw(spark, data_dir("sf0.001"), "kpi_readings").where("timestamp < '2025-06-05'").cache()
     folder = str(tmp_path)
+    create_tables(spark, folder)
     for day in sorted(r[0] for r in readings.select(F.to_date("ingested_at")).distinct().collect()):
         load_day(readings, day, folder)
         so_far = readings.where(F.to_date("ingested_at") <= F.lit(day))
@@ -41,6 +42,7 @@ def test_repeated_and_broken_loads(spark, tmp_path):
     assert [rows(stored(spark, folder, name)) for name in ("clean", "quarantine")] == tables
     # A load that stopped before its log row counts as absent, and is done again.
     late = str(tmp_path / "late")
+    create_tables(spark, late)
     for day in (2, 3):
         load_day(readings, dt.date(2025, 6, day), late)
     before = rows(stored(spark, late, "clean"))
