@@ -6,12 +6,11 @@ very large site costs one partial row per input partition, not a whole-site task
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.config import ANOMALY_THRESHOLD, STATUS_COLORS
+from kpiwatch.functions.hexgrid import hex_ring
 from kpiwatch.functions.numeric import haversine_km, rint
 from kpiwatch.functions.tiers import TierRules
 from kpiwatch.operators.totals import with_totals
@@ -98,37 +97,16 @@ def multi_site_zones(scored: DataFrame, sites: DataFrame, cell: str = "h3_r7", m
                     "avg_anomaly_score").filter(F.col("n_sites") >= min_sites)
 
 
-# Nominal edge length of an H3 hexagon at resolution 8, in kilometres.
-HEX_EDGE_KM_R8 = 0.461354684
-
-
-def zone_geojson(zones: DataFrame, sites: DataFrame, cell: str = "h3_r8", rings: DataFrame | None = None,
-                 edge_km: float = HEX_EDGE_KM_R8) -> DataFrame:
-    """One GeoJSON Polygon feature per zone (text), with the zone's nine properties.
+def zone_features(zones: DataFrame, cell: str) -> DataFrame:
+    """One GeoJSON feature (text) per zone: the outline of its grid cell and the zone's nine properties.
 
-    With ``rings`` (``cell``, ``ring`` as an array of [lon, lat] pairs) the given ring is
-    used; otherwise a regular hexagon of the cell's nominal size is drawn around the mean
-    location of the cell's sites. The ring is closed and in longitude-latitude order;
-    zones without a located site are skipped.
+    ``cell`` holds ids of :mod:`kpiwatch.functions.hexgrid`, which tell the outline, so every zone has one.
     """
-    if rings is None:
-        centre = sites.filter(F.col(cell).isNotNull() & F.col("latitude").isNotNull()
-                              & F.col("longitude").isNotNull()).groupBy(cell).agg(
-            F.avg("latitude").alias("_lat"), F.avg("longitude").alias("_lon"))
-        dlat = edge_km / 111.32
-        pts = []
-        for i in range(7):
-            ang = math.radians(60 * (i % 6))
-            lat = F.col("_lat") + F.lit(dlat * math.sin(ang))
-            lon = F.col("_lon") + F.lit(dlat * math.cos(ang)) / F.cos(F.radians(F.col("_lat")))
-            pts.append(F.array(lon, lat))
-        rings = centre.select(cell, F.array(*pts).alias("ring"))
-    j = zones.join(rings.select(cell, "ring"), on=cell, how="inner")
     props = F.struct(cell, "n_sites", "avg_anomaly_score", "max_anomaly_score", "n_anomalous_sites",
                      "zone_anomaly_rate", "severity", "color", "is_alert")
     feature = F.struct(
         F.lit("Feature").alias("type"),
-        F.struct(F.lit("Polygon").alias("type"), F.array(F.col("ring")).alias("coordinates")).alias("geometry"),
+        F.struct(F.lit("Polygon").alias("type"), F.array(hex_ring(F.col(cell))).alias("coordinates")).alias("geometry"),
         props.alias("properties"),
     )
-    return j.select(cell, F.to_json(feature).alias("feature"))
+    return zones.select(cell, F.to_json(feature).alias("feature"))

@@ -18,6 +18,7 @@ from kpiwatch.plans.alerting import (
     zone_alert_records,
 )
 from kpiwatch.plans.common import raw, scored_readings, tier_rules
+from kpiwatch.plans.coverage import assign_cells_hex as site_cells
 from kpiwatch.sources.tables import write_table
 
 
@@ -27,9 +28,14 @@ def zone_impact(spark: SparkSession, base_dir: str) -> DataFrame:
                           tier_rules(spark, base_dir))
 
 
+def hex_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest site scores rolled up to the self-contained hexagon grid, which covers every located site."""
+    return SP.zone_impact(scored_readings(spark, base_dir), site_cells(spark, base_dir), tier_rules(spark, base_dir), cell="hex_r8")
+
+
 def zone_geojson(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One polygon map feature (GeoJSON text) per zone."""
-    return SP.zone_geojson(zone_impact(spark, base_dir), raw(spark, base_dir, "cell_sites"))
+    """One polygon map feature (GeoJSON text) per zone of the hexagon grid."""
+    return SP.zone_features(hex_zones(spark, base_dir), "hex_r8")
 
 
 def write_zones(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
@@ -37,9 +43,8 @@ def write_zones(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, s
     zones_path = os.path.join(out_dir, "anomaly_zones")
     features_path = os.path.join(out_dir, "anomaly_zones_geojson")
     write_table(zone_impact(spark, base_dir), zones_path)
-    alerting = SP.active_zones(zone_impact(spark, base_dir))
-    SP.zone_geojson(alerting, raw(spark, base_dir, "cell_sites")).select("feature").write.mode("overwrite").text(
-        features_path)
+    alerting = SP.active_zones(hex_zones(spark, base_dir))
+    SP.zone_features(alerting, "hex_r8").select("feature").write.mode("overwrite").text(features_path)
     return {"zones": zones_path, "features": features_path}
 
 

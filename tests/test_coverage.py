@@ -1,5 +1,6 @@
 """Hexagon cells and nearest places against comparisons with all cells and all places."""
 
+import json
 import math
 import random
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from kpiwatch.functions.hexgrid import hex_cell, hex_ring, is_located
 from kpiwatch.functions.numeric import haversine_km
 from kpiwatch.operators.nearby import nearest_km, within
-from kpiwatch.plans import coverage
+from kpiwatch.plans import coverage, geo
 from oracle import assert_same, data_dir, duck
 
 
@@ -45,6 +46,21 @@ def test_ring_lies_around_its_cell(spark):
             assert len(flat) == 7 and flat[0] == flat[-1] and min(turns) > -1e-12
 
 
+def test_every_zone_has_a_closed_outline(spark):
+    base = data_dir("sf0.1")
+    zones = {r.hex_r8: r for r in geo.hex_zones(spark, base).collect()}
+    features = {r.hex_r8: json.loads(r.feature) for r in geo.zone_geojson(spark, base).collect()}
+    assert set(features) == set(zones) and len(zones) > 10
+    sites = {r.site_id: (r.longitude, r.latitude) for r in coverage.located_sites(spark, base).collect()}
+    cells = {r.hex_r8: r.site_id for r in coverage.assign_cells_hex(spark, base).collect()}
+    for cell, feature in features.items():
+        (ring,) = feature["geometry"]["coordinates"]
+        longitude, latitude = sites[cells[cell]]
+        assert ring[0] == ring[-1] and len(ring) == 7 and feature["properties"] == zones[cell].asDict()
+        assert min(x for x, _ in ring) <= longitude <= max(x for x, _ in ring)
+        assert min(y for _, y in ring) <= latitude <= max(y for _, y in ring)
+
+
 def test_nearest_equals_all_pairs(spark):
     rng = random.Random(2)
 
