@@ -316,24 +316,26 @@ def settled_alerts(changes: DataFrame) -> DataFrame:
 
 # --- triggers, counters and rates ----------------------------------------------------------
 
+def trigger_terms(score) -> list:
+    """Tier, offer id and message of a trigger: those of the highest offer that the score reaches, the mildest at least."""
+    mild = next(x for x in DEFAULT_TIERS if x[1] == "mild")
+    terms = []
+    for place in (1, 2, 3):
+        term = F
+        for rule in DEFAULT_TIERS:
+            if rule[2] is not None:
+                term = term.when(score >= F.lit(rule[0]), F.lit(rule[place]))
+        terms.append(term.otherwise(F.lit(mild[place])))
+    return terms
+
+
 def offer_triggers(decoded: DataFrame, now=None) -> DataFrame:
     """A marketing trigger for every flagged event with the highest offer the score reaches."""
     now = now if now is not None else F.current_timestamp()
-    s = F.col("score")
-    flagged = with_formula_score(decoded).filter(F.col("is_anomaly") == 1)
-    tier = offer = msg = None
-    for lo, t, o, m in DEFAULT_TIERS:
-        if o is None:
-            continue
-        cond = s >= F.lit(lo)
-        tier = F.when(cond, F.lit(t)) if tier is None else tier.when(cond, F.lit(t))
-        offer = F.when(cond, F.lit(o)) if offer is None else offer.when(cond, F.lit(o))
-        msg = F.when(cond, F.lit(m)) if msg is None else msg.when(cond, F.lit(m))
-    mild = [x for x in DEFAULT_TIERS if x[1] == "mild"][0]
-    return flagged.select(
+    tier, offer, message = trigger_terms(F.col("score"))
+    return with_formula_score(decoded).filter(F.col("is_anomaly") == 1).select(
         "kafka_partition", "kafka_offset", "site_id", "timestamp", "score",
-        offer.otherwise(F.lit(mild[2])).alias("offer_id"), tier.otherwise(F.lit("mild")).alias("tier"),
-        msg.otherwise(F.lit(mild[3])).alias("message"), now.alias("triggered_at"),
+        offer.alias("offer_id"), tier.alias("tier"), message.alias("message"), now.alias("triggered_at"),
     )
 
 

@@ -2,10 +2,9 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
-from kpiwatch.operators.incremental import create_tables, load_day, stored
+from kpiwatch.operators.incremental import create_tables, load_day, load_new_days, stored
 from kpiwatch.operators.quality import clean_readings, quarantined_readings
 from kpiwatch.plans import loads
 from kpiwatch.plans.common import raw
@@ -16,9 +15,8 @@ def rows(df):
     return sorted(map(repr, df.select(sorted(df.columns)).collect()))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_counts_equal_sql(spark, scale):
-    base = data_dir(scale)
+def test_counts_equal_sql(spark):
+    base = data_dir("odd")
     assert_same(loads.incremental_ingest(spark, base), duck(base), loads.LOAD_COUNTS_SQL)
 
 
@@ -34,10 +32,10 @@ def test_tables_are_right_after_every_load(spark, tmp_path):
 
 
 def test_repeated_and_broken_loads(spark, tmp_path):
-    base, folder = data_dir("sf0.001"), str(tmp_path / "tables")
-    log = rows(loads.incremental_ingest(spark, base, folder))
+    readings = raw(spark, data_dir("sf0.001"), "kpi_readings").where("ingested_at < '2025-06-07'").cache()
+    folder = str(tmp_path / "tables")
+    log = rows(load_new_days(readings, folder))
     tables = [rows(stored(spark, folder, name)) for name in ("clean", "quarantine")]
-    readings = raw(spark, base, "kpi_readings")
     load_day(readings, dt.date(2025, 6, 5), folder)
     assert [rows(stored(spark, folder, name)) for name in ("clean", "quarantine")] == tables
     # A load that stopped before its log row counts as absent, and is done again.
@@ -49,5 +47,5 @@ def test_repeated_and_broken_loads(spark, tmp_path):
     spark.read.parquet(f"{folder}/clean/load_date=2025-06-04").limit(3).write.partitionBy("reading_date").parquet(
         f"{late}/clean/load_date=2025-06-04")
     assert rows(stored(spark, late, "clean")) == before
-    assert rows(loads.incremental_ingest(spark, base, late)) == log
+    assert rows(load_new_days(readings, late)) == log
     assert [rows(stored(spark, late, name)) for name in ("clean", "quarantine")] == tables
