@@ -92,25 +92,17 @@ def tier_duration_gate(scored: DataFrame, rules: TierRules, min_score: float = 0
 
 # --- cooldown -------------------------------------------------------------------------
 
-def _next_after(alerts: DataFrame, gap_us: int) -> DataFrame:
-    """For each alert, the timestamp of the site's first alert at least ``gap_us`` later.
+def next_from(targets: DataFrame, probes: DataFrame) -> DataFrame:
+    """For each probe, ``_nxt``: the first target of its site at or after its time ``_t``, or null.
 
-    An as-of lookup computed per (site, day of the probe time): probes and targets of the
-    same day meet in one window; a probe with no later target that day takes the first
-    target of the site's next day with alerts, from a small per-day table.
+    ``targets`` have ``site_id`` and ``timestamp``; ``probes`` have ``site_id``, ``_t`` and ``_src``, a
+    time that names the probe within its site. The lookup runs per (site, day): probes and targets of
+    the same day meet in one window; a probe with no later target that day takes the first target of
+    the site's next day with targets, from a small per-day table. Returns ``site_id``, ``_src`` and ``_nxt``.
     """
-    def day(c: Column) -> Column:
-        return time_bucket(c, DAY_SECONDS)
-
-    targets = alerts.select("site_id", F.col("timestamp").alias("_t"), F.lit(0).alias("_kind"),
-                            F.lit(None).cast("timestamp").alias("_src"))
-    probes = alerts.select(
-        "site_id",
-        F.timestamp_micros(F.unix_micros("timestamp") + F.lit(gap_us)).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.col("timestamp").alias("_src"),
-    )
-    both = targets.unionByName(probes).withColumn(BUCKET, day(F.col("_t")))
+    ends = targets.select("site_id", F.col("timestamp").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("timestamp").alias("_src"))
+    both = ends.unionByName(probes.select("site_id", "_t", F.lit(1).alias("_kind"), "_src"))
+    both = both.withColumn(BUCKET, time_bucket(F.col("_t"), DAY_SECONDS))
     w = (Window.partitionBy("site_id", BUCKET).orderBy(F.col("_t"), F.col("_kind").desc())
          .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     same_day = both.withColumn("_next", F.min(F.when(F.col("_kind") == 0, F.col("_t"))).over(w)).filter(
@@ -120,9 +112,13 @@ def _next_after(alerts: DataFrame, gap_us: int) -> DataFrame:
     firsts = both.groupBy("site_id", BUCKET).agg(F.min(F.when(F.col("_kind") == 0, F.col("_t"))).alias("_first"))
     wf = Window.partitionBy("site_id").orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
     later = firsts.withColumn("_later", F.min("_first").over(wf)).select("site_id", BUCKET, "_later")
-    return same_day.join(later, on=["site_id", BUCKET], how="left").select(
-        "site_id", F.col("_src").alias("timestamp"), F.coalesce("_next", "_later").alias("_nxt")
-    )
+    return same_day.join(later, on=["site_id", BUCKET], how="left").select("site_id", "_src", F.coalesce("_next", "_later").alias("_nxt"))
+
+
+def _next_after(alerts: DataFrame, gap_us: int) -> DataFrame:
+    """For each alert, the timestamp of the site's first alert at least ``gap_us`` later."""
+    probes = alerts.select("site_id", F.timestamp_micros(F.unix_micros("timestamp") + F.lit(gap_us)).alias("_t"), F.col("timestamp").alias("_src"))
+    return next_from(alerts, probes).withColumnRenamed("_src", "timestamp")
 
 
 def cooldown_keep(alerts: DataFrame, hours: float = 24.0, checkpoint: bool = True) -> DataFrame:

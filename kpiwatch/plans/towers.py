@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,17 @@ from kpiwatch.plans.common import raw
 from kpiwatch.sources.schemas import CELL_TOWERS
 from kpiwatch.sources.tables import write_table
 
-# Mobile country codes by country, and the inclusive bounding box used for a country.
-COUNTRY_CODES = {"ID": [510], "SG": [525], "MY": [502], "AU": [505], "GB": [234, 235]}
-COUNTRY_BOXES = {"ID": ((-11.0, 6.0), (95.0, 141.0))}
+
+@dataclass(frozen=True)
+class Country:
+    """Mobile country codes and the inclusive bounds of latitude and longitude."""
+
+    mcc: tuple[int, ...]
+    latitude: tuple[float, float]
+    longitude: tuple[float, float]
+
+
+INDONESIA = Country((510,), (-11.0, 6.0), (95.0, 141.0))
 
 # Radio technology to generation; anything else (case matters) is '?'.
 GENERATIONS = {"GSM": "2G", "UMTS": "3G", "LTE": "4G", "NR": "5G"}
@@ -23,9 +32,14 @@ EPOCH_MIN = -9_223_286_400
 EPOCH_END = 9_223_372_800
 
 
-def read_tower_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read a raw tower export (plain or gzip CSV) with its declared 14-column schema."""
-    return spark.read.schema(CELL_TOWERS).option("header", header).csv(path)
+def read_tower_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """A raw tower export, plain or compressed CSV with quoted fields, read with its declared schema.
+
+    Quoted text may hold commas, doubled quotes and line breaks. An empty field is null, except the
+    radio, which is empty text. One task has to read a gzip file; the rows are then spread evenly.
+    """
+    rows = spark.read.schema(CELL_TOWERS).csv(path, header=header, multiLine=True, quote='"', escape='"', mode="FAILFAST")
+    return rows.fillna("", ["radio"]).hint("rebalance")
 
 
 def epoch_to_timestamp(c) -> F.Column:
@@ -33,13 +47,12 @@ def epoch_to_timestamp(c) -> F.Column:
     return F.when(ok, F.timestamp_seconds(c))
 
 
-def clean_towers(towers: DataFrame, mcc: list[int] | None = None) -> DataFrame:
+def clean_towers(towers: DataFrame, country: Country = INDONESIA) -> DataFrame:
     """Home-country towers with usable coordinates, renamed columns, timestamps and generation.
 
     Rows with null or impossible coordinates are dropped (0/0 is kept); exact repeats stay.
     """
-    mcc = mcc if mcc is not None else COUNTRY_CODES["ID"]
-    ok = (F.col("mcc").isin(mcc) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    ok = (F.col("mcc").isin(*country.mcc) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
           & F.col("lat").between(-90.0, 90.0) & F.col("lon").between(-180.0, 180.0))
     gen = None
     for radio, g in GENERATIONS.items():
@@ -54,13 +67,16 @@ def clean_towers(towers: DataFrame, mcc: list[int] | None = None) -> DataFrame:
     )
 
 
-def filter_country_box(towers: DataFrame, country: str = "ID") -> DataFrame:
-    """Keep cleaned towers inside the country's inclusive bounding box (globe when none is set)."""
-    box = COUNTRY_BOXES.get(country)
-    if box is None:
-        return towers
-    (lat_lo, lat_hi), (lon_lo, lon_hi) = box
-    return towers.filter(F.col("latitude").between(lat_lo, lat_hi) & F.col("longitude").between(lon_lo, lon_hi))
+def inside(towers: DataFrame, country: Country) -> DataFrame:
+    """The cleaned towers within the country's bounds."""
+    return towers.filter(F.col("latitude").between(*country.latitude) & F.col("longitude").between(*country.longitude))
+
+
+def import_tower_csv(spark: SparkSession, path: str, out: str, country: Country = INDONESIA) -> DataFrame:
+    """Clean one country's towers of a CSV export, write them as a table to ``out`` and return it."""
+    towers = inside(clean_towers(read_tower_csv(spark, path), country), country)
+    write_table(towers, out)
+    return spark.read.schema(towers.schema).parquet(out)
 
 
 def ingest_tower_export(spark: SparkSession, base_dir: str) -> DataFrame:
