@@ -149,6 +149,27 @@ def sequence_features(df: DataFrame, build, depth: int = 12, bucket_seconds: int
     return drop_helpers(rows.withColumns(exprs).filter(~F.col(HALO)))
 
 
+#: What the isolation forest looks at: KPIs, their means and deviation over half an hour, and their last change.
+FOREST_ROLLING_FEATURES = [
+    "rsrq_avg", "rsrp_avg", "throughput_mbps", "latency_ms", "packet_loss_pct",
+    "rsrq_rolling_mean_30", "rsrq_rolling_std_30", "throughput_rolling_mean_30", "latency_rolling_mean_30",
+    "rsrq_rate_of_change", "throughput_rate_of_change",
+]
+
+
+def forest_features(r: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """``FOREST_ROLLING_FEATURES`` of every reading, over its site's last six readings or fewer at the start."""
+    cols = ["rsrq_avg", "throughput_mbps", "latency_ms"]
+    df = with_frame_stats(with_lags(r.select("site_id", "timestamp", *FOREST_ROLLING_FEATURES[:5]), cols, 5, bucket_seconds), cols, [6])
+    named = {}
+    for c in cols:
+        name = c.split("_")[0]
+        named[f"{name}_rolling_mean_30"] = rint(F.col(f"{c}__mean6"), 4)
+        named[f"{name}_rolling_std_30"] = rint(F.coalesce(F.col(f"{c}__std6"), F.lit(0.0)), 4)
+        named[f"{name}_rate_of_change"] = rint(F.coalesce(F.col(c) - F.col(lag_name(c, 1)), F.lit(0.0)), 4)
+    return df.withColumns(named).select("site_id", "timestamp", *FOREST_ROLLING_FEATURES)
+
+
 def calendar_exprs(ts: Column | None = None) -> dict:
     ts = ts if ts is not None else F.col("timestamp")
     h = F.hour(ts) + F.minute(ts) / F.lit(60.0)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.config import ANOMALY_THRESHOLD, KPIS
 from kpiwatch.detectors import autoencoder as AE
+from kpiwatch.detectors import fitted_forest as FF
 from kpiwatch.detectors import iforest as IF
 from kpiwatch.detectors import seasonal as SE
 from kpiwatch.functions.numeric import clip, rint
@@ -82,6 +83,19 @@ def iforest_fit_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaled.select(*KEY, IF.score_column(model, [F.col(c) for c in IF.FOREST_FEATURES]).alias("raw"))
 
 
+def iforest_rolling_score(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Every reading's eleven forest features, rolling ones included, and its decision value.
+
+    The forest is fitted on the readings that aren't labelled anomalous, and saved to ``folder``
+    (without it, to the shared working folder) with its scaler and feature list.
+    """
+    shared_dir(spark)
+    features = FE.forest_features(readings(spark, base_dir)).checkpoint()
+    forest = FF.fit(join_labels(features, raw(spark, base_dir, "kpi_labels")), FE.FOREST_ROLLING_FEATURES)
+    FF.save(spark, forest, folder or new_run_dir(spark, "rolling-forest"))
+    return features.withColumn("raw", forest.decision())
+
+
 def iforest_tune(spark: SparkSession, base_dir: str, contaminations=(0.01, 0.03, 0.05, 0.08, 0.10, 0.15),
                  tree_counts=(100, 200, 300, 400)) -> DataFrame:
     """In-sample F1 at 0.65 for each (contamination, trees) candidate from one 400-tree fit, best first.
@@ -201,16 +215,9 @@ def feature_importance(spark: SparkSession, base_dir: str, top: int = 25) -> Dat
 
 def train_models(spark: SparkSession, base_dir: str, out_dir: str, trees: int = 200) -> dict[str, str]:
     """Fit the three detectors and save them, with scalers, features and thresholds, as tables."""
-    model, scaled, params = fit_forest_model(spark, base_dir, trees=trees)
-    paths = {k: os.path.join(out_dir, k) for k in ("forest_nodes", "forest_meta", "forest_scaler",
-                                                   "seasonal_coefficients", "autoencoder")}
-    nodes = spark.createDataFrame(model.node_rows(), IF.NODE_SCHEMA)
-    write_table(nodes, paths["forest_nodes"])
-    write_table(spark.createDataFrame([(model.sample_size, model.offset, ",".join(model.features),
-                                        ANOMALY_THRESHOLD)],
-                                      "sample_size int, offset double, features string, threshold double"),
-                paths["forest_meta"])
-    write_table(params, paths["forest_scaler"])
+    labelled = join_labels(readings(spark, base_dir), raw(spark, base_dir, "kpi_labels"))
+    paths = {k: os.path.join(out_dir, k) for k in ("seasonal_coefficients", "autoencoder")}
+    paths |= FF.save(spark, FF.fit(labelled, IF.FOREST_FEATURES, trees=trees), out_dir)
     write_table(SE.fit_seasonal(readings(spark, base_dir)), paths["seasonal_coefficients"])
     win = _windows(spark, base_dir)
     mean, pc = AE.fit_linear_autoencoder(win.filter("normal"))
@@ -222,12 +229,6 @@ def train_models(spark: SparkSession, base_dir: str, out_dir: str, trees: int =
     return paths
 
 
-def load_forest(spark: SparkSession, paths: dict[str, str]) -> IF.ForestModel:
-    meta = spark.read.parquet(paths["forest_meta"]).collect()[0]
-    nodes = [tuple(r) for r in spark.read.parquet(paths["forest_nodes"]).collect()]
-    return IF.ForestModel.from_nodes(nodes, int(meta["sample_size"]), meta["features"].split(","), float(meta["offset"]))
-
-
 def train_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit and save the detectors; one row per saved parameter table with its row count."""
     paths = train_models(spark, base_dir, new_run_dir(spark, "models"))
@@ -236,19 +237,15 @@ def train_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save a fitted forest as tables, load it back, and report that scores agree row for row."""
-    model, scaled, _ = fit_forest_model(spark, base_dir, trees=50)
-    out = new_run_dir(spark, "model-tables")
-    paths = {"forest_nodes": os.path.join(out, "nodes"), "forest_meta": os.path.join(out, "meta")}
-    write_table(spark.createDataFrame(model.node_rows(), IF.NODE_SCHEMA), paths["forest_nodes"])
-    write_table(spark.createDataFrame([(model.sample_size, model.offset, ",".join(model.features))],
-                                      "sample_size int, offset double, features string"), paths["forest_meta"])
-    loaded = load_forest(spark, paths)
-    cols = [F.col(c) for c in IF.FOREST_FEATURES]
-    both = scaled.select(*KEY, IF.score_column(model, cols).alias("fitted"), IF.score_column(loaded, cols).alias("loaded"))
-    return both.agg(F.count(F.lit(1)).alias("n_rows"),
-                    F.count_if(F.col("fitted") != F.col("loaded")).alias("n_mismatch"),
-                    F.lit(loaded.n_trees).alias("n_trees"), F.lit(loaded.offset).alias("offset"))
+    """Save a fitted forest with its scaler, features and threshold, load it, and count readings whose scores differ."""
+    labelled = join_labels(readings(spark, base_dir), raw(spark, base_dir, "kpi_labels"))
+    forest, folder = FF.fit(labelled, IF.FOREST_FEATURES, trees=50), new_run_dir(spark, "model-tables")
+    FF.save(spark, forest, folder)
+    loaded = FF.load(spark, folder)
+    both = labelled.select(forest.decision().alias("fitted"), loaded.decision().alias("loaded"))
+    return both.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("fitted") != F.col("loaded")).alias("n_mismatch"),
+                    F.lit(loaded.model.n_trees).alias("n_trees"), F.lit(loaded.model.offset).alias("offset"),
+                    F.lit(loaded.threshold).alias("threshold"))
 
 
 def score_all(spark: SparkSession, base_dir: str, trees: int = 200) -> DataFrame:
