@@ -11,6 +11,7 @@ clean table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,7 +148,7 @@ def seasonal_fit_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def seasonal_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Worst KPI band score per reading against the fitted seasonal forecast."""
     r = _seasonal_input(spark, base_dir)
-    return SE.band_score(SE.forecast(r, SE.fit_seasonal(r)))
+    return SE.forecast_score(r, SE.fit_seasonal(r))
 
 
 def _seasonal_input(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,9 +251,10 @@ def model_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_all(spark: SparkSession, base_dir: str, trees: int = 200) -> DataFrame:
     """Every clean reading scored by the three fitted detectors and the ensemble."""
-    model, scaled, _ = fit_forest_model(spark, base_dir, trees=trees)
-    forest = forest_batch_score(scaled.select(
-        *KEY, IF.score_column(model, [F.col(c) for c in IF.FOREST_FEATURES]).alias("raw"))).select(*KEY, "if_score")
+    shared_dir(spark)
+    features = FE.forest_features(readings(spark, base_dir)).checkpoint()
+    model = FF.fit(join_labels(features, raw(spark, base_dir, "kpi_labels")), FE.FOREST_ROLLING_FEATURES, trees=trees)
+    forest = forest_batch_score(features.select(*KEY, model.decision().alias("raw"))).select(*KEY, "if_score")
     seasonal = seasonal_model_score(spark, base_dir)
     err = sequence_autoencoder(spark, base_dir)
     lstm = AE.reconstruction_score(err, err.filter("normal")).select(*KEY, "lstm_score")
@@ -274,6 +276,26 @@ def score_readings_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores
 
 
+FITTED_SCORES = [("seasonal", "prophet_score"), ("isolation_forest", "if_score"), ("sequence", "lstm_score"), ("ensemble", "ensemble_score")]
+
+
+def detector_quality(spark: SparkSession, base_dir: str, folder: str | None = None, run: str | None = None) -> DataFrame:
+    """How well the fitted detectors and their ensemble find the readings that reviewers called anomalous.
+
+    The metrics are added to the table ``model_metrics`` in ``folder`` (without it, in the shared
+    working folder) under the name ``run``; a run of the same name is replaced.
+    """
+    shared_dir(spark)
+    labelled = join_labels(score_all(spark, base_dir), raw(spark, base_dir, "kpi_labels")).checkpoint()
+    positives = F.col("tp") + F.col("fn")
+    quality = EV.compare_models(labelled, models=FITTED_SCORES).select(
+        "model", (positives + F.col("fp") + F.col("tn")).alias("n_rows"), positives.alias("n_anomalous"),
+        "tp", "fp", "fn", "tn", "precision", "recall", "f1", "fpr", "roc_auc", "average_precision")
+    path = os.path.join(folder or new_run_dir(spark, "quality"), "model_metrics", f"run={run or uuid.uuid4().hex}")
+    write_table(quality, path)
+    return spark.read.schema(quality.schema).parquet(path)
+
+
 # --- serving --------------------------------------------------------------------------------
 
 def detect_readings(spark: SparkSession, base_dir: str, warmup: int = 1) -> DataFrame:

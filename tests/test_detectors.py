@@ -1,9 +1,12 @@
 """Fitted detectors: what they are fitted on, that they survive saving, and that they find planted changes."""
 
+import datetime as dt
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kpiwatch.detectors import fitted_forest
+from kpiwatch.detectors import fitted_forest, seasonal
 from kpiwatch.operators.features import FOREST_ROLLING_FEATURES
 from kpiwatch.plans import features, models
 from oracle import assert_same, data_dir, duck
@@ -36,3 +39,57 @@ def test_saved_models(spark):
     (row,) = models.model_tables(spark, base).collect()
     assert row.n_mismatch == 0 and row.n_rows == models.readings(spark, base).count() and row.n_trees == 50
     assert all(r.n_rows > 0 for r in models.train_detectors(spark, base).collect())
+
+
+def planted(days, slope_change, noise=0.5):
+    """A made-up series in quarter hours: slope 1 a day, then ``slope_change`` more from day 8, and a day that grows with it."""
+    day = 20_000 + np.arange(days * 96) / 96
+    t = day - day[0]
+    level = 50 + t + slope_change * np.maximum(t - 8, 0)
+    return day, level * (1 + 0.3 * np.sin(2 * np.pi * day)) + np.random.default_rng(1).normal(0, noise, len(t)), level
+
+
+def test_seasonal_fit_finds_a_planted_change_of_slope():
+    day, y, level = planted(20, 6.0)
+    trend, at, changes, seasons, sigma = seasonal.fit_series(day, np.full(len(day), 3.0), 3 * y, 3 * (y**2).sum())
+    at, changes = np.array(at), np.array(changes)
+    near = np.abs(at - 8) < 1.5
+    assert changes[near].sum() == pytest.approx(6, rel=0.1) and np.abs(changes[~near]).max() < 0.6
+    assert trend == pytest.approx([50, 1], rel=0.1) and seasons[0] == pytest.approx(0.3, abs=0.01) and sigma == pytest.approx(0.5, rel=0.15)
+    fitted = trend[0] + trend[1] * (day - day[0]) + (changes * np.maximum((day - day[0])[:, None] - at, 0)).sum(axis=1)
+    assert np.abs(fitted / level - 1).max() < 0.02
+
+
+def test_forecast_follows_the_series(spark):
+    day, y, _ = planted(15, -4.0)
+    start = dt.datetime(1970, 1, 1)
+    rows = [("S", start + dt.timedelta(days=d), v, None if i % 7 else 2.0) for i, (d, v) in enumerate(zip(day.tolist(), y.tolist()))]
+    df = spark.createDataFrame([*rows, ("one", start, 4.0, None)], "site_id string, timestamp timestamp, a double, b double")
+    out = seasonal.forecast(df, seasonal.fit_seasonal(df, ["a", "b"]), ["a", "b"]).cache()
+    near = out.where("site_id = 'S' AND kpi = 'a'")
+    inside, error = near.agg(F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("int")), F.avg(F.abs(F.col("y") - F.col("yhat")))).first()
+    assert near.count() == len(day) and inside > 0.9 and error < 0.7
+    assert out.where("kpi = 'b'").count() == len(rows[::7]) and out.where("kpi = 'b' AND abs(yhat - 2) > 0.01").count() == 0
+    long, wide = [{(r.site_id, r.timestamp): r.prophet_score for r in scores.collect()}
+                  for scores in (seasonal.band_score(out), seasonal.forecast_score(df, seasonal.fit_seasonal(df, ["a", "b"]), ["a", "b"]))]
+    assert long == pytest.approx(wide)
+    assert out.where("site_id = 'one'").first().yhat == pytest.approx(4.0, rel=0.01)
+
+
+def test_seasonal_scores_stay_in_range(spark):
+    scores = models.seasonal_model_score(spark, data_dir("sf0.001"))
+    low, high, n = scores.agg(F.min("prophet_score"), F.max("prophet_score"), F.count("*")).first()
+    assert 0.18 < low < 0.19 and high <= 1 and n == models.readings(spark, data_dir("sf0.001")).count()
+
+
+def test_detector_quality(spark, tmp_path):
+    base, runs = data_dir("sf0.001"), []
+    for run in ("a", "a", "b"):
+        runs.append(sorted(map(tuple, models.detector_quality(spark, base, str(tmp_path), run).collect())))
+    assert runs[0] == runs[1] == runs[2]
+    labels = models.join_labels(models.readings(spark, base), models.raw(spark, base, "kpi_labels"))
+    n, anomalous = labels.agg(F.count("*"), F.sum("is_anomaly")).first()
+    stored = spark.read.parquet(str(tmp_path / "model_metrics"))
+    assert stored.count() == 8 and {r.run for r in stored.collect()} == {"a", "b"}
+    for r in stored.collect():
+        assert (r.n_rows, r.n_anomalous, r.tp + r.fn, r.tp + r.fp + r.fn + r.tn) == (n, anomalous, anomalous, n) and 0 <= r.average_precision <= 1
