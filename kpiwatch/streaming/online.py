@@ -39,11 +39,8 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(KPI_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        # A file source watches a folder; a single file is read through a name filter on its folder.
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    return reader.parquet(path)
+    # A stream can't start from a single file, but from a pattern that matches one; a folder's files match it too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_until_done(query) -> None:
