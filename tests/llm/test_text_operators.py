@@ -294,3 +294,8 @@ def test_pipeline_keeps_columns_and_takes_odd_rows(spark, tmp_path):
     assert set(found) == set(range(len(texts))) - {30, 32, 34}
     assert found[33].startswith("mail [EMAIL] ")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(found)
+
+
+def test_addresses_with_very_long_numbers():
+    zeros = "0" * 5000
+    assert personal_data.base_spans(f"{zeros}.1.1.1 {zeros}1.{zeros}.2.3 1.2.3.{'9' * 5000}") == [(0, 1, 5006), (5007, 1, 15013)]
