@@ -20,6 +20,7 @@ from kpiwatch.operators.sequence import POS, sequence, with_positions
 from kpiwatch.sources.events import decode_events, encode_readings
 from kpiwatch.sources.tables import new_run_dir, table_path
 from kpiwatch.streaming import online as S
+from kpiwatch.streaming import site_tables as ST
 
 
 def decode_kpi_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,9 +140,10 @@ def stream_counters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_anomaly_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagged events per five-minute event-time window and severity (repeats once), per second."""
-    decoded = decode_events(S.event_stream(spark, _source(spark, base_dir))).dropDuplicates(["site_id", "timestamp"])
-    return _run_complete(spark, S.anomaly_rate(decoded), "anomaly-rate")
+    """Flagged events per five-minute event-time window and severity, per second; of repeats, the first to arrive counts."""
+    run = new_run_dir(spark, "anomaly-rate")
+    ST.run_batches(S.event_stream(spark, _source(spark, base_dir)), run, ST.count_anomalies(run))
+    return ST.current(spark, run, "rates", ST.RATES)
 
 
 def alert_routes(site_alerts: DataFrame, zone_alerts: DataFrame) -> DataFrame:

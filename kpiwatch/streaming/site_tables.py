@@ -23,7 +23,7 @@ from kpiwatch.config import INTERVAL_MIN, KPIS
 from kpiwatch.operators.sequence import POS, with_streak
 from kpiwatch.sources.events import decode_events
 from kpiwatch.sources.tables import shared_dir
-from kpiwatch.streaming.online import ARRIVAL, run_until_done, trigger_terms, with_formula_score
+from kpiwatch.streaming.online import ARRIVAL, anomaly_rate, run_until_done, trigger_terms, with_formula_score
 
 BUFFER_EVENTS = 60
 GATE_MIN = 15
@@ -93,6 +93,24 @@ def first_deliveries(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
     return fresh
 
 
+# --- flagged readings over time ------------------------------------------------------------
+
+RATES = "window_start timestamp, window_end timestamp, severity string, n_anomalies bigint, rate_per_s double"
+
+
+def count_anomalies(folder: str) -> Callable[[DataFrame, int], None]:
+    """Batch handler that keeps the table ``rates``: flagged readings per five minutes and severity, each reading once."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _create(spark, folder, "rates", f"{RATES}, batch bigint, slot int", ["slot"])
+        rates = anomaly_rate(first_deliveries(batch, batch_id, folder)).unionByName(current(spark, folder, "rates", RATES, batch_id - 1))
+        totals = [F.sum(c).alias(c) for c in ("n_anomalies", "rate_per_s")]
+        _replace(rates.groupBy("window_start", "window_end", "severity").agg(*totals), folder, "rates", batch_id)
+
+    return count
+
+
 # --- the current state of each site -----------------------------------------------------
 
 EVENT = ", ".join(["received_at: timestamp", "kafka_partition: int", "kafka_offset: bigint", "timestamp: timestamp", *[f"{k}: double" for k in KPIS]])

@@ -128,6 +128,19 @@ def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path):
         assert as_set(S.current(spark, again, name, schema).drop(*drop)) == as_set(S.current(spark, folder, name, schema).drop(*drop))
 
 
+def test_rates_count_the_first_delivery_only(spark, tmp_path):
+    # Made-up readings: of each pair with the same time, the one that arrives first decides.
+    start, good, bad = dt.datetime(2025, 6, 2), '"rsrq_avg": -8', '"rsrq_avg": -25, "latency_ms": 5000, "packet_loss_pct": 100'
+    rows = [(0, i, "S", f'{{"site_id": "S", "timestamp": "2025-06-02T00:0{minute}:00", {kpis}}}', start + dt.timedelta(seconds=i))
+            for i, (minute, kpis) in enumerate([(1, good), (1, bad), (2, bad), (2, good), (3, bad), (3, bad), (1, bad), (7, bad)])]
+    events = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, msg_key string, payload string, received_at timestamp")
+    handle = S.count_anomalies(str(tmp_path))
+    for batch_id, part in enumerate([events.where("kafka_offset < 5"), events.where("kafka_offset >= 5"), events.where("kafka_offset >= 5")]):
+        handle(part, min(batch_id, 1))
+    rates = {(r.window_start.minute, r.severity): (r.n_anomalies, r.rate_per_s) for r in S.current(spark, str(tmp_path), "rates", S.RATES).collect()}
+    assert rates == {(0, "critical"): (2, pytest.approx(2 / 300)), (5, "critical"): (1, pytest.approx(1 / 300))}
+
+
 def test_inserted_alerts_equal_a_new_decision():
     rng = random.Random(1)
     for _ in range(300):
