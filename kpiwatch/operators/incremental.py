@@ -44,10 +44,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder, name))
 
 
-def _write(rows: DataFrame, folder: str, name: str, day: dt.date) -> None:
-    """Replace the rows of one load."""
-    by = ["reading_date"] if name != "log" else []
-    rows.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(folder, name, f"load_date={day}"))
+def _write(rows: DataFrame, folder: str, name: str) -> None:
+    """Replace the partitions of the loads in ``rows``, and no others."""
+    by = ["load_date", "reading_date"] if name != "log" else ["load_date"]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(os.path.join(folder, name))
 
 
 def create_tables(spark: SparkSession, folder: str) -> None:
@@ -56,40 +56,45 @@ def create_tables(spark: SparkSession, folder: str) -> None:
         spark.createDataFrame([], schema).write.mode("ignore").partitionBy("load_date").parquet(os.path.join(folder, name))
 
 
-def load_day(readings: DataFrame, day: dt.date, folder: str) -> None:
-    """Add the raw ``readings`` that arrived on ``day`` to the tables of ``folder``, made by :func:`create_tables`.
+def load_days(readings: DataFrame, days: list[dt.date], folder: str) -> None:
+    """Add the raw ``readings`` that arrived on ``days`` to the tables of ``folder``, made by :func:`create_tables`.
 
-    Earlier days must be loaded first. Loading a day again gives the same tables.
+    Earlier days must be loaded first or be among ``days``. Several days in one call give the same
+    tables as one call for each, in one pass. Loading a day again changes nothing.
     """
     spark = readings.sparkSession
     shared_dir(spark)
-    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-    arrived = readings.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1))))
-    arrived = arrived.withColumn("reading_date", F.to_date("timestamp")).checkpoint()
+    first = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
+    arrived = readings.where(F.col("ingested_at") >= F.lit(first)).withColumn("load_date", F.to_date("ingested_at"))
+    arrived = arrived.where(F.col("load_date").isin(days)).withColumn("reading_date", F.to_date("timestamp")).checkpoint()
     dates = [r.reading_date for r in arrived.select("reading_date").distinct().collect()]
-    known = [_table(spark, folder, name).where((F.col("load_date") < F.lit(day)) & F.col("reading_date").isin(dates)).select(*KEY)
+    known = [_table(spark, folder, name).where((F.col("load_date") < F.lit(min(days))) & F.col("reading_date").isin(dates)).select(*KEY)
              for name in ("clean", "quarantine")]
-    fresh = arrived.drop("reading_date").join(known[0].unionAll(known[1]), KEY, "left_anti").checkpoint()
-    _write(clean_readings(fresh), folder, "clean", day)
-    _write(quarantined_readings(fresh).withColumn("reading_date", F.to_date("timestamp")), folder, "quarantine", day)
+    fresh = arrived.drop("load_date", "reading_date").join(known[0].unionAll(known[1]), KEY, "left_anti").checkpoint()
+    # The earliest delivery decides a reading, and its day is the load that the reading belongs to.
+    decided = {"clean": clean_readings(fresh), "quarantine": quarantined_readings(fresh).withColumn("reading_date", F.to_date("timestamp"))}
+    for name, rows in decided.items():
+        _write(rows.withColumn("load_date", F.to_date("ingested_at")), folder, name)
 
     def keys(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.lit(name).alias("of"), *KEY, F.to_date("timestamp").alias("reading_date"))
+        return rows.select(F.lit(name).alias("of"), *KEY, "load_date", "reading_date")
 
-    own = [_table(spark, folder, name).where(F.col("load_date") == F.lit(day)) for name in ("clean", "quarantine")]
+    own = [_table(spark, folder, name).where(F.col("load_date").isin(days)) for name in ("clean", "quarantine")]
     counted = keys(arrived, "all").unionAll(keys(own[0], "accepted")).unionAll(keys(own[1], "rejected"))
-    per_key = counted.groupBy(*KEY, "reading_date").agg(*[F.count_if(F.col("of") == name).alias(name) for name in ("all", "accepted", "rejected")])
+    per_key = counted.groupBy(*KEY, "load_date", "reading_date").agg(
+        *[F.count_if(F.col("of") == name).alias(name) for name in ("all", "accepted", "rejected")])
     accepted, rejected = F.col("accepted") > 0, F.col("rejected") > 0
-    _write(per_key.agg(F.coalesce(F.sum("all"), F.lit(0)).alias("n_rows"), F.count_if(accepted).alias("n_accepted"),
-                       F.count_if(rejected).alias("n_rejected"), F.count_if(~accepted & ~rejected).alias("n_known"),
-                       F.count_distinct(F.when(accepted, F.col("reading_date"))).alias("n_dates")), folder, "log", day)
+    _write(per_key.groupBy("load_date").agg(
+        F.sum("all").alias("n_rows"), F.count_if(accepted).alias("n_accepted"), F.count_if(rejected).alias("n_rejected"),
+        F.count_if(~accepted & ~rejected).alias("n_known"), F.count_distinct(F.when(accepted, F.col("reading_date"))).alias("n_dates")), folder, "log")
 
 
 def load_new_days(readings: DataFrame, folder: str) -> DataFrame:
-    """Load, in order, every arrival day of ``readings`` that isn't complete yet, and return the log."""
+    """Load every arrival day of ``readings`` that isn't complete yet, and return the log."""
     spark = readings.sparkSession
     create_tables(spark, folder)
     days = readings.select(F.to_date("ingested_at").alias("load_date")).where("load_date IS NOT NULL").distinct()
-    for row in sorted(days.join(_table(spark, folder, "log"), "load_date", "left_anti").collect()):
-        load_day(readings, row.load_date, folder)
+    new = [r.load_date for r in days.join(_table(spark, folder, "log"), "load_date", "left_anti").collect()]
+    if new:
+        load_days(readings, new, folder)
     return _table(spark, folder, "log")

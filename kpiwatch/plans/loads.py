@@ -11,10 +11,10 @@ from kpiwatch.sources.tables import new_run_dir
 
 
 def incremental_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Load the readings day by day as they arrived; one row of counts for each load.
+    """Load the readings of each day on which some arrived; one row of counts for each load.
 
     ``folder`` holds the clean, quarantine and log tables; only days that its log lacks are
-    loaded. Without it, they are made in the shared working folder.
+    loaded, a backlog in one pass. Without it, the tables are made in the shared working folder.
     """
     log = load_new_days(raw(spark, base_dir, "kpi_readings"), folder or new_run_dir(spark, "loads"))
     return log.select("load_date", "n_rows", "n_accepted", "n_rejected", "n_known", "n_dates")

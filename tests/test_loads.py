@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kpiwatch.operators.incremental import create_tables, load_day, load_new_days, stored
+from kpiwatch.operators.incremental import create_tables, load_days, load_new_days, stored
 from kpiwatch.operators.quality import clean_readings, quarantined_readings
 from kpiwatch.plans import loads
 from kpiwatch.plans.common import raw
@@ -25,7 +25,7 @@ def test_tables_are_right_after_every_load(spark, tmp_path):
     folder = str(tmp_path)
     create_tables(spark, folder)
     for day in sorted(r[0] for r in readings.select(F.to_date("ingested_at")).distinct().collect()):
-        load_day(readings, day, folder)
+        load_days(readings, [day], folder)
         so_far = readings.where(F.to_date("ingested_at") <= F.lit(day))
         assert rows(stored(spark, folder, "clean").drop("load_date")) == rows(clean_readings(so_far))
         assert rows(stored(spark, folder, "quarantine").drop("load_date", "reading_date")) == rows(quarantined_readings(so_far))
@@ -36,13 +36,13 @@ def test_repeated_and_broken_loads(spark, tmp_path):
     folder = str(tmp_path / "tables")
     log = rows(load_new_days(readings, folder))
     tables = [rows(stored(spark, folder, name)) for name in ("clean", "quarantine")]
-    load_day(readings, dt.date(2025, 6, 5), folder)
+    load_days(readings, [dt.date(2025, 6, 5)], folder)
     assert [rows(stored(spark, folder, name)) for name in ("clean", "quarantine")] == tables
     # A load that stopped before its log row counts as absent, and is done again.
     late = str(tmp_path / "late")
     create_tables(spark, late)
     for day in (2, 3):
-        load_day(readings, dt.date(2025, 6, day), late)
+        load_days(readings, [dt.date(2025, 6, day)], late)
     before = rows(stored(spark, late, "clean"))
     spark.read.parquet(f"{folder}/clean/load_date=2025-06-04").limit(3).write.partitionBy("reading_date").parquet(
         f"{late}/clean/load_date=2025-06-04")
