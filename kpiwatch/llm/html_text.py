@@ -1,17 +1,19 @@
 """Main text of web pages by scoring the element tree.
 
-Every run of text between block elements is a paragraph. It earns points for its length and
-its commas and passes them to the elements around it, less with each level. An element's
-points are discounted by the share of its text that sits in links; the best one, or the
-article around it, is the container of the main text. Siblings with a good score of their own
-belong to it. What is never article text (menus, forms, adverts, comments) is left out
-wherever it stands.
+Every run of text between block elements is a paragraph. It earns points for its length and its
+commas and passes them to the element that holds it and, by half, to the one around that. An
+element's points are discounted by the share of its text that sits in links; the best one, or the
+article around it, is the container of the main text. Its siblings belong to it if they have a good
+score of their own, or are headings or paragraphs. What is never article text (menus, forms, adverts,
+comments) is left out wherever it stands, unless it holds the page's only article. Of a header
+inside an article, the headings stay.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,10 +24,10 @@ from kpiwatch.llm.common import text_table
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|textarea|title|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-z][^>]*>", re.IGNORECASE | re.DOTALL)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -34,55 +36,97 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 CLOSED_BY_NEXT = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
                   "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
                   "option": ({"option"}, {"select"})}
-NEVER_TEXT = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head", "object"}
-#: Words in a class, id or role that mark what isn't article text.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that are parts of a text, not containers of one.
+TEXT_PARTS = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "figure", "figcaption"}
+NEVER_TEXT = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head", "object", "noscript",
+              "template", "svg", "select"}
+#: Classes, ids and roles that mark what isn't article text, alone or joined with each other and ``PLACES``.
 NEVER_NAMES = {
     "ad", "ads", "adsense", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login", "masthead", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo",
     "promoted", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget", "contentinfo", "complementary"}
+PLACES = {"site", "page", "main", "global", "top", "bottom", "left", "right", "primary", "secondary", "list", "box", "bar",
+          "section", "area", "wrapper", "wrap", "container", "block", "inner", "links", "form"}
 CONTAINERS = {"article", "main"}
 
 #: Share of the best element's score from which its siblings are kept.
 SIBLING_SHARE = 0.2
+#: Share of link text from which a heading, paragraph or list beside the best element is a menu.
+MOSTLY_LINKS = 0.5
+
+
+KEPT, ARTICLE_HEADER, LEFT_OUT = range(3)
+
+
+def _never_named(attrs: str) -> bool:
+    names = " ".join(x for found in NAMES.findall(attrs) for x in found).lower().split()
+    parts = [set(re.findall("[a-z]+", name)) for name in names]
+    return any(p <= NEVER_NAMES | PLACES and not p.isdisjoint(NEVER_NAMES) for p in parts)
 
 
 class _Tree:
-    """Elements in page order: parent, tag, whether left out, points, characters, characters in links."""
+    """Elements in page order: parent, tag, nearest block, whether left out, points, characters, those in links."""
 
-    def __init__(self) -> None:
-        self.parent, self.tag, self.out = [-1], [""], [False]
+    def __init__(self, spared: frozenset[int]) -> None:
+        self.spared = spared
+        self.parent, self.tag, self.block, self.out = [-1], [""], [0], [KEPT]
+        self.in_article = [False]
         self.points, self.chars, self.link_chars = [0.0], [0], [0]
         self.blocks: list[tuple[int, str]] = []
 
     def add(self, parent: int, tag: str, attrs: str) -> int:
-        names = " ".join(x for found in NAMES.findall(attrs) for x in found).lower()
-        named_out = tag not in CONTAINERS | {"html", "body"} and not NEVER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        node, out = len(self.tag), self.out[parent]
+        if out == ARTICLE_HEADER and tag in HEADINGS:
+            out = KEPT
+        if node not in self.spared:
+            if tag == "header" and self.in_article[parent]:
+                out = max(out, ARTICLE_HEADER)
+            elif tag in NEVER_TEXT or (tag not in CONTAINERS | HEADINGS | {"html", "body"} and _never_named(attrs)):
+                out = LEFT_OUT
         self.parent.append(parent)
         self.tag.append(tag)
-        self.out.append(self.out[parent] or tag in NEVER_TEXT or named_out)
+        self.block.append(self.block[parent] if tag in INLINE else node)
+        self.out.append(out)
+        self.in_article.append(self.in_article[parent] or tag in CONTAINERS)
         self.points.append(0.0)
         self.chars.append(0)
         self.link_chars.append(0)
-        return len(self.tag) - 1
+        return node
 
     def add_block(self, node: int, text: str, link_chars: int) -> None:
         self.blocks.append((node, text))
+        self.chars[node] += len(text)
+        self.link_chars[node] += min(link_chars, len(text))
         points = (len(text) >= 25) + text.count(",") + min(len(text) / 100, 3)
-        level = 1
-        while node >= 0:
-            self.points[node] += points / level
-            self.chars[node] += len(text)
-            self.link_chars[node] += min(link_chars, len(text))
-            node, level = self.parent[node], level + 1
+        while self.tag[node] in TEXT_PARTS:
+            node = self.parent[node]
+        self.points[node] += points
+        if node:
+            self.points[self.parent[node]] += points / 2
+
+    def add_up(self) -> None:
+        """Count the characters of an element's children as its own."""
+        for node in range(len(self.tag) - 1, 0, -1):
+            self.chars[self.parent[node]] += self.chars[node]
+            self.link_chars[self.parent[node]] += self.link_chars[node]
+
+    def link_share(self, node: int) -> float:
+        return self.link_chars[node] / max(self.chars[node], 1)
 
     def score(self, node: int) -> float:
-        return self.points[node] * (1 - self.link_chars[node] / max(self.chars[node], 1))
+        return self.points[node] * (1 - self.link_share(node))
+
+    def ancestors(self, node: int) -> Iterator[int]:
+        while node > 0:
+            yield node
+            node = self.parent[node]
 
 
-def _parse(page: str) -> _Tree:
-    tree, stack, links = _Tree(), [0], 0
+def _parse(page: str, spared: frozenset[int] = frozenset()) -> _Tree:
+    tree, stack, opened = _Tree(spared), [0], Counter()
     parts: list[str] = []
     linked = at = 0
 
@@ -90,74 +134,86 @@ def _parse(page: str) -> _Tree:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            block = next(n for n in reversed(stack) if tree.tag[n] not in INLINE)
-            if not tree.out[stack[-1]]:
-                tree.add_block(block, text, linked)
+            tree.add_block(tree.block[stack[-1]], text, linked)
         parts.clear()
         linked = 0
 
     def close(upto: int) -> None:
-        nonlocal links
         if any(tree.tag[n] not in INLINE for n in stack[upto:]):
             flush()
-        links -= sum(tree.tag[n] == "a" for n in stack[upto:])
+        opened.subtract(tree.tag[n] for n in stack[upto:])
         del stack[upto:]
 
-    for m in MARKUP.finditer(page):
-        text, at = page[at : m.start()], m.end()
-        if text and not tree.out[stack[-1]]:
+    def add_text(text: str) -> None:
+        nonlocal linked
+        if text and tree.out[stack[-1]] == KEPT:
             parts.append(text)
-            linked += len(text) if links else 0
+            linked += len(text) if opened["a"] else 0
+
+    for m in MARKUP.finditer(page):
+        add_text(page[at : m.start()])
+        at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
         if m["end"]:
-            upto = next((i for i in range(len(stack) - 1, 0, -1) if tree.tag[stack[i]] == tag), 0)
-            if upto:
-                close(upto)
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if tree.tag[stack[i]] == tag))
             continue
         if tag in VOID:
             if tag == "hr":
                 flush()
             parts.append(" ")
             continue
+        if tag == "svg" and m["attrs"].endswith("/"):
+            continue
         if tag not in INLINE:
             same, within = CLOSED_BY_NEXT.get(tag, ({"p"}, {"table", "button"}))
-            for i in range(len(stack) - 1, 0, -1):
-                if tree.tag[stack[i]] in within:
-                    break
-                if tree.tag[stack[i]] in same:
-                    close(i)
-                    break
+            if any(opened[t] for t in same):
+                for i in range(len(stack) - 1, 0, -1):
+                    if tree.tag[stack[i]] in within:
+                        break
+                    if tree.tag[stack[i]] in same:
+                        close(i)
+                        break
             flush()
         node = tree.add(stack[-1], tag, m["attrs"])
         if tag in INLINE and tree.out[node] and not tree.out[stack[-1]]:
             parts.append(" ")
         stack.append(node)
-        links += tag == "a"
-    if not tree.out[stack[-1]]:
-        parts.append(page[at:])
+        opened[tag] += 1
+    add_text(page[at:])
     flush()
+    tree.add_up()
     return tree
 
 
+def _around_article(tree: _Tree) -> frozenset[int]:
+    """Elements that would be left out although they hold the page's only article, or its headline in a form."""
+    for tags, may_spare in ((CONTAINERS, lambda t: t == "form" or t not in NEVER_TEXT), ({"h1"}, lambda t: t == "form")):
+        found = [n for n, tag in enumerate(tree.tag) if tag in tags]
+        if found:
+            around = [n for n in tree.ancestors(tree.parent[found[0]]) if tree.out[n] == LEFT_OUT]
+            if all(tree.out[n] == LEFT_OUT for n in found) and all(may_spare(tree.tag[n]) for n in around):
+                return frozenset(around)
+            break
+    return frozenset()
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page, a line for each block; empty if there is none."""
     tree = _parse(page or "")
+    spared = _around_article(tree)
+    if spared:
+        tree = _parse(page or "", spared)
     if not tree.blocks:
         return ""
-    best = max(range(len(tree.tag)), key=lambda n: (tree.score(n) if tree.tag[n] not in ("", "html") else 0, -n))
-    node = best
-    while node > 0 and tree.tag[node] not in CONTAINERS:
-        node = tree.parent[node]
-    if node > 0:
-        kept = {node}
-    else:
+    best = max(range(len(tree.tag)), key=lambda n: (tree.score(n) if tree.tag[n] != "html" else 0, -n))
+    kept = {next((n for n in tree.ancestors(best) if tree.tag[n] in CONTAINERS), best)}
+    if kept == {best} and best and tree.tag[best] not in CONTAINERS | {"body"}:
         least = SIBLING_SHARE * tree.score(best)
-        kept = {best} | {n for n in range(1, len(tree.tag))
-                         if tree.parent[n] == tree.parent[best] and tree.score(n) >= least}
-        if tree.tag[best] in ("p", "h1", "h2", "h3"):
-            kept = {tree.parent[best]}
+        kept |= {n for n in range(1, len(tree.tag)) if tree.parent[n] == tree.parent[best] and (
+            tree.score(n) >= least or (tree.tag[n] in TEXT_PARTS and tree.link_share(n) < MOSTLY_LINKS))}
     inside = [False] * len(tree.tag)
     for n in range(len(tree.tag)):
         inside[n] = n in kept or (n > 0 and inside[tree.parent[n]])

@@ -62,6 +62,21 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark):
     assert byte_bpe.round_trip(docs.limit(0), VOCABULARY).count() == 0
 
 
+def test_long_pieces_equal_tiktoken():
+    """Pieces around the length from which another query merges them, runs of one letter included."""
+    with open(VOCABULARY, "rb") as f:
+        ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, f)}
+    encoding = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(letters, k=n)) for letters in ("a", "ab", "etaoinsr", "åßж語") for n in (7, 80, 255, 256, 257, 1500)]
+    texts += [" " * 5000 + "x", "".join(rng.choices([t.decode("utf-8", "ignore") for t in ranks], k=3000))]
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_vocabulary(VOCABULARY))
+    ids = bpe.encode(texts)
+    assert ids.to_pylist() == [encoding.encode_ordinary(t) for t in texts]
+    assert bpe.encode(texts[::-1]).to_pylist() == ids.to_pylist()[::-1]
+    assert bpe.decode(ids) == [t.encode() for t in texts]
+
+
 def test_contamination_equals_brute_force(spark):
     items = [words(5, 30), "Short ITEM here", words(6, 10), None, "", "é"]
     leak = words(5, 30).upper().split()
@@ -239,6 +254,39 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "just text", "<a <b> 'x")][:4] == ["", "", "", "just text"]
 
 
+SENTENCE = "A first sentence, long enough to count as text."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f'<div class="content with-sidebar"><p>{SENTENCE}</p></div>', SENTENCE),
+    (f'<div class="sidebar"><article><p>{SENTENCE}</p></article></div>', SENTENCE),
+    (f'<article><p>{SENTENCE}</p></article><div class="comments"><article><p>{SENTENCE}</p></article></div>', SENTENCE),
+    (f'<form id="page"><h1>Head</h1><div><p>{SENTENCE}</p></div></form>', f"Head\n{SENTENCE}"),
+    (f"<svg/><p>{SENTENCE}</p>", SENTENCE),
+    (f"<svg><text>no</text></svg><p>{SENTENCE}</p>", SENTENCE),
+    (f"<article><header><h1>Head</h1><p>By someone</p></header><p>{SENTENCE}</p></article>", f"Head\n{SENTENCE}"),
+    (f'<div class="site-header"><p>{SENTENCE}</p></div><div><p>Yes, this.</p></div>', "Yes, this."),
+    (f"<div><div><h1>Head</h1><p>{SENTENCE}</p><p>{SENTENCE}</p><ul><li>one</li></ul></div></div><div><p>Ads, more</p></div>",
+     f"Head\n{SENTENCE}\n{SENTENCE}\none"),
+])
+def test_main_text_of_unusual_pages(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_main_text_of_deep_pages():
+    deep = "<div>" * 20000 + SENTENCE + "</div>" * 20000
+    assert html_text.main_text(deep) == SENTENCE
+
+
+def test_pages_keep_odd_rows(spark):
+    text_session(spark)
+    pages = spark.createDataFrame([(1, None, None, "x"), (1, "u", f"<p>{SENTENCE}</p>", "x"), (None, "u", "", None)],
+                                  "page_id long, url string, html string, text string")
+    got = html_text.extract_text(pages)
+    assert sorted((r.text, r.n_chars) for r in got.collect()) == [("", 0), ("", 0), (SENTENCE, len(SENTENCE))]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("sorted_contexts", [1024, 1])
 def test_repeats_equal_brute_force(spark, monkeypatch, sorted_contexts):
     monkeypatch.setattr(repeated_passages, "SORTED_CONTEXTS", sorted_contexts)
