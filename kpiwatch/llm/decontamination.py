@@ -51,9 +51,9 @@ def item_windows(items: DataFrame, window_words: int) -> DataFrame:
     return each.groupBy("window", "n").agg(F.collect_set("item_id").alias("items"))
 
 
-def _same_document(docs: DataFrame) -> Column:
-    """Whether a row of ``docs`` is the document of ``hit_id`` and ``hit_hash``; ids may be null or stand for several texts."""
-    return docs["doc_id"].eqNullSafe(F.col("hit_id")) & (text_hash(docs["text"]) == F.col("hit_hash"))
+def _same_document(docs: DataFrame, hits: DataFrame) -> Column:
+    """Whether a row of ``docs`` is the document of a row of ``hits``; ids may be null or stand for several texts."""
+    return docs["doc_id"].eqNullSafe(hits["hit_id"]) & (text_hash(docs["text"]) == hits["hit_hash"])
 
 
 def occurrences(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
@@ -126,7 +126,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 1
     """``docs`` without the documents in which a window of an item occurs; columns stay as they are."""
     hits = (occurrences(docs, items, window_words)
             .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct().checkpoint())
-    return docs.join(broadcast_if_small(hits), _same_document(docs), "left_anti")
+    return docs.join(broadcast_if_small(hits), _same_document(docs, hits), "left_anti")
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
@@ -134,11 +134,10 @@ def remove_passages(docs: DataFrame, items: DataFrame, window_words: int = 10) -
     spans = (contamination(docs, items, window_words).where("contaminated").distinct()
              .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), F.col("spans").alias("hit_spans")))
     word = SEPARATOR.replace("[", "[^", 1)
-    pieces = F.regexp_extract_all("text", F.lit(f"{SEPARATOR}*{word}+|{SEPARATOR}+$"), F.lit(0))
-    kept = F.filter(pieces, lambda _, i: ~F.exists("hit_spans", lambda s: (i + 1).between(s["start"], s["end"])))
-    return (docs.join(spans, _same_document(docs), "left")
-            .withColumn("text", F.when(F.col("hit_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "")))
-            .select(*[docs[c] if c != "text" else F.col("text") for c in docs.columns]))
+    pieces = F.regexp_extract_all(docs["text"], F.lit(f"{SEPARATOR}*{word}+|{SEPARATOR}+$"), F.lit(0))
+    kept = F.filter(pieces, lambda _, i: ~F.exists(spans["hit_spans"], lambda s: (i + 1).between(s["start"], s["end"])))
+    text = F.when(spans["hit_spans"].isNull(), docs["text"]).otherwise(F.array_join(kept, "")).alias("text")
+    return docs.join(spans, _same_document(docs, spans), "left").select(*[docs[c] if c != "text" else text for c in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

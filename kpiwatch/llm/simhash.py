@@ -120,7 +120,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int
     keys = (rows.join(firsts, F.col("own_id").eqNullSafe(F.col("first_id")) & (F.col("own_hash") == F.col("first_hash")), "left")
             .select("own_id", "own_hash", "rows", F.col("first_hash").isNotNull().alias("first"))
             .where("rows > 1 or not first").checkpoint())
-    same = docs["doc_id"].eqNullSafe(F.col("own_id")) & (text_hash(docs["text"]) == F.col("own_hash"))
+    same = docs["doc_id"].eqNullSafe(keys["own_id"]) & (text_hash(docs["text"]) == keys["own_hash"])
     alone = docs.join(broadcast_if_small(keys), same, "left_anti")
     repeated = docs.join(broadcast_if_small(keys.where("first")), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return alone.unionByName(repeated)

@@ -344,6 +344,18 @@ def test_pipeline_keeps_columns_and_takes_odd_rows(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(found)
 
 
+def test_filters_keep_columns_named_like_their_own(spark):
+    names = ["hit_id", "hit_hash", "hit_spans", "own_id", "own_hash", "rows", "first"]
+    text_session(spark)
+    docs = spark.createDataFrame([(i, t, *names) for i, t in enumerate([words(1, 40), words(1, 40), words(2, 40), None])],
+                                 "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([(0, " ".join(words(2, 40).split()[5:15]))], "item_id long, text string")
+    assert sorted(r.doc_id for r in simhash.keep_one_of_each(docs).collect()) == [0, 2, 3]
+    assert sorted(r.doc_id for r in decontamination.remove_contaminated(docs, items).collect()) == [0, 1, 3]
+    cut = {r.doc_id: r for r in decontamination.remove_passages(docs, items).collect()}
+    assert len(cut[2].text.split()) == 30 and cut[2].hit_spans == "hit_spans" and cut[0].text == words(1, 40)
+
+
 def test_addresses_with_very_long_numbers():
     zeros = "0" * 5000
     assert personal_data.base_spans(f"{zeros}.1.1.1 {zeros}1.{zeros}.2.3 1.2.3.{'9' * 5000}") == [(0, 1, 5006), (5007, 1, 15013)]
