@@ -3,8 +3,9 @@
 A text is cut into short pieces by a split pattern. The distinct pieces of a slice of rows
 become one table of (piece, position, token id) rows, starting from single bytes. Each step
 of a recursive query joins neighbouring tokens to the merge table and contracts, in every
-piece, the leftmost pair of the lowest rank, until no piece has a pair left. Decoding joins
-token ids to the vocabulary and aggregates their bytes in order.
+piece, the leftmost pair of the lowest rank, until no piece has a pair left. A worker remembers
+the tokens of the pieces it has met. Decoding joins token ids to the vocabulary and aggregates
+their bytes in order.
 """
 
 from __future__ import annotations
@@ -31,26 +32,59 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Memory of a task's DuckDB connection; its tables hold one slice of rows.
 DUCKDB_MEMORY = "350MB"
 
-#: One row per token of each piece. ``best`` is rank * 2^32 + position, so its minimum is the
-#: leftmost pair of the lowest rank; the rank of a pair is the id of the token it becomes.
+#: Tokens that a worker remembers for the pieces it has merged, before it starts afresh.
+KNOWN_TOKENS = 4_000_000
+
+#: Contracts the leftmost pair of the lowest rank in each piece. The rank of a pair is the id of the token
+#: it becomes; ``best`` is rank * 2^32 + place. A piece is a key, so a turn replaces the one before it.
 MERGE_SQL = """
-WITH RECURSIVE step(piece, pos, id, turn) AS (
-    SELECT piece, pos, id, 0 FROM pieces
+WITH RECURSIVE word(piece, ids) USING KEY (piece) AS (
+    SELECT piece, list(id ORDER BY pos) FROM pieces GROUP BY piece
+    UNION ALL
+    (WITH token AS (
+        SELECT piece, unnest(ids[:-2]) AS id, unnest(ids[2:]) AS next_id, generate_subscripts(ids[2:], 1) AS place
+        FROM word
+    ), lowest AS (
+        SELECT piece, min((merged::BIGINT << 32) + place) AS best
+        FROM token JOIN merges ON left_id = id AND right_id = next_id GROUP BY piece
+    )
+    SELECT piece, ids[:(best & 4294967295) - 1] || [(best >> 32)::INTEGER] || ids[(best & 4294967295) + 2:]
+    FROM word JOIN lowest USING (piece))
+)
+SELECT piece, ids FROM word ORDER BY piece
+"""
+
+#: Bytes from which a piece is merged by ``LONG_MERGE_SQL``, which needs far fewer turns for the same tokens.
+LONG_PIECE = 256
+
+#: As ``MERGE_SQL``, but a turn also contracts the other places of the lowest pair, unless a pair that is
+#: lower still can come of it (``repeats``); of overlapping places, every second one. The rows are
+#: tokens, keyed by their first byte. A token swallowed by its neighbour has no id.
+LONG_MERGE_SQL = """
+WITH RECURSIVE step(piece, pos, id) USING KEY (piece, pos) AS (
+    SELECT piece, pos, id FROM pieces
     UNION ALL
     (WITH pair AS (
-        SELECT piece, pos, id, turn,
-               lead(id) OVER w AS next_id, lag(pos) OVER w AS last_pos
-        FROM step WINDOW w AS (PARTITION BY piece ORDER BY pos)
-    ), best AS (
-        SELECT piece, min((merged::BIGINT << 32) + pos) AS best
+        SELECT piece, pos, id, lead(id) OVER (PARTITION BY piece ORDER BY pos) AS next_id,
+               row_number() OVER (PARTITION BY piece ORDER BY pos) AS place
+        FROM step WHERE id IS NOT NULL
+    ), ranked AS (
+        SELECT piece, place, merged, repeats
         FROM pair JOIN merges ON left_id = id AND right_id = next_id
-        GROUP BY piece
+    ), lowest AS (
+        SELECT piece, place, merged, repeats, row_number() OVER (PARTITION BY piece ORDER BY place) AS nth
+        FROM ranked JOIN (SELECT piece, min(merged) AS merged FROM ranked GROUP BY piece) USING (piece, merged)
+    ), contracted AS (
+        SELECT piece, place, merged FROM lowest WHERE repeats OR nth = 1
+        QUALIFY row_number() OVER (PARTITION BY piece, place - nth ORDER BY place) % 2 = 1
+    ), changed AS (
+        SELECT piece, place, merged FROM contracted UNION ALL SELECT piece, place + 1, NULL FROM contracted
     )
-    SELECT piece, pos, CASE WHEN pos = best & 4294967295 THEN (best >> 32)::INTEGER ELSE id END, turn + 1
-    FROM pair JOIN best USING (piece)
-    WHERE last_pos IS DISTINCT FROM best & 4294967295)
-), last_turn AS (SELECT piece, max(turn) AS turn FROM step GROUP BY piece)
-SELECT piece, id FROM step JOIN last_turn USING (piece, turn) ORDER BY piece, pos
+    SELECT piece, pos, CASE WHEN changed.place IS NULL THEN id ELSE merged END
+    FROM pair LEFT JOIN changed USING (piece, place)
+    WHERE piece IN (SELECT piece FROM contracted))
+)
+SELECT piece, list(id ORDER BY pos) AS ids FROM step WHERE id IS NOT NULL GROUP BY piece ORDER BY piece
 """
 
 DECODE_SQL = """
@@ -74,9 +108,12 @@ class ByteBpe:
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": DUCKDB_MEMORY})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": DUCKDB_MEMORY, "temp_directory": ""})
+        left, right, merged = np.array(merges, np.int32).T
+        lower_next = np.concatenate((left[merged < left], right[merged < right]))
+        self._forget()
         tables = {
-            "merges": pa.table(dict(zip(("left_id", "right_id", "merged"), map(pa.array, np.array(merges, np.int32).T), strict=True))),
+            "merges": pa.table({"left_id": left, "right_id": right, "merged": merged, "repeats": ~np.isin(merged, lower_next)}),
             "vocabulary": pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]}),
         }
         for name, rows in tables.items():
@@ -88,28 +125,37 @@ class ByteBpe:
         """The token ids of each text."""
         pieces = [self.split(t) for t in texts]
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        coded = pa.array([p for ps in pieces for p in ps], pa.string()).dictionary_encode()
-        if not len(coded):
-            return pa.array([[] for _ in texts], pa.list_(pa.int32()))
-        distinct = self._merge([p.encode() for p in coded.dictionary.to_pylist()])
-        per_piece = distinct.take(coded.indices)
+        flat = [p for ps in pieces for p in ps]
+        unknown = [p for p in dict.fromkeys(flat) if p not in self.known]
+        if unknown:
+            coded = [p.encode() for p in unknown]
+            for query, group in ((MERGE_SQL, [p for p in coded if len(p) < LONG_PIECE]),
+                                 (LONG_MERGE_SQL, [p for p in coded if len(p) >= LONG_PIECE])):
+                if group:
+                    self.known.update((p.decode(), i) for i, p in enumerate(group, len(self.known)))
+                    self.known_ids = pa.concat_arrays([self.known_ids, self._merge(group, query)])
+        per_piece = self.known_ids.take(pa.array(np.fromiter(map(self.known.__getitem__, flat), np.int32, len(flat))))
+        if len(self.known_ids.values) > KNOWN_TOKENS:
+            self._forget()
         sizes = np.concatenate(([0], np.cumsum(pc.list_value_length(per_piece).to_numpy())))
         ends = np.concatenate(([0], np.cumsum(counts)))
         return pa.ListArray.from_arrays(pa.array(sizes[ends].astype(np.int32)), per_piece.flatten())
 
-    def _merge(self, pieces: list[bytes]) -> pa.ListArray:
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.known_ids = pa.array([], pa.list_(pa.int32()))
+
+    def _merge(self, pieces: list[bytes], query: str) -> pa.ListArray:
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         starts = np.cumsum(lengths) - lengths
-        rows = pa.table({
+        self.db.register("pieces", pa.table({
             "piece": np.repeat(np.arange(len(pieces), dtype=np.int32), lengths),
-            "pos": (np.arange(lengths.sum()) - np.repeat(starts, lengths)).astype(np.int64),
+            "pos": np.arange(lengths.sum()) - np.repeat(starts, lengths),
             "id": self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)],
-        })
-        self.db.register("pieces", rows)
-        out = self.db.sql(MERGE_SQL).to_arrow_table().combine_chunks()
+        }))
+        merged = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
         self.db.unregister("pieces")
-        ends = np.searchsorted(out["piece"].to_numpy(), np.arange(len(pieces) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), out["id"].combine_chunks())
+        return merged.cast(pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes that each list of token ids stands for."""
@@ -130,18 +176,23 @@ def open_vocabulary(vocabulary: bytes) -> ByteBpe:
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``docs`` with ``tokens``, the token ids of ``text``; null and empty texts have none."""
+    """``docs`` with ``tokens``, the token ids of ``text``, and ``decoded_sha256`` of the bytes they decode to.
+
+    The digest equals that of the text's UTF-8 bytes, which shows the tokens to be whole. Null and empty
+    texts have no tokens; columns of these names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = open_vocabulary(shared.value)
         for batch in slices(batches, "text"):
             ids = bpe.encode([t or "" for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "tokens"])
+            digests = pa.array([hashlib.sha256(x).hexdigest() for x in bpe.decode(ids)], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids, digests], names=[*batch.schema.names, "tokens", "decoded_sha256"])
 
-    rows = docs.drop("tokens")
+    rows = docs.drop("tokens", "decoded_sha256")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(run, f"{fields}, tokens array<int>")
+    return rows.mapInArrow(run, f"{fields}, tokens array<int>, decoded_sha256 string")
 
 
 def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
