@@ -1,62 +1,50 @@
 """Exact, linearly interpolated quantiles that never gather a group into one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, which
-does not hold for a KPI over a whole fleet. Here an approximate sketch
-(``percentile_approx``, rank error at most n / accuracy) first brackets each target rank;
-the rows below the bracket are only counted, and only the rows inside it (about
-6 n / accuracy per quantile) are ranked to find the exact order statistics. Groups of at
-most 4 x accuracy rows are ranked whole. The result
-uses NumPy's interpolation arithmetic: ``a + t (b - a)`` below the midpoint and
-``b - (1 - t)(b - a)`` from it on.
+Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, which does
+not hold for a KPI over a whole fleet. Here rows are first counted per distinct value, so ties
+cost nothing. The counts are split into ranges of values; each range adds up its own counts on
+top of the total of the ranges before it, and the ranks of all values follow. The result uses
+NumPy's interpolation arithmetic: ``a + t (b - a)`` below the midpoint and ``b - (1 - t)(b - a)``
+from it on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiwatch.sources.tables import shared_dir
 
-def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, float],
-                    accuracy: int = 10_000) -> DataFrame:
-    """One row per group with a column per named quantile of ``value`` (nulls ignored)."""
-    eps = 3.0 / accuracy
-    whole_table = not group
-    if whole_table:
-        # One group for the whole table: its bracket table has one row per quantile.
-        df, group = df.withColumn("_all", F.lit(0)), ["_all"]
-    # A group this small is ranked whole: the sketch's rank guarantee only brackets both
-    # order statistics around a position once a group holds several times ``accuracy`` rows.
-    small = 4 * accuracy
-    x = F.col(value).cast("double")
-    base = df.select(*group, x.alias("_x")).filter(F.col("_x").isNotNull())
-    names = list(qs)
-    probes = []
-    for name in names:
-        probes += [max(qs[name] - eps, 0.0), min(qs[name] + eps, 1.0)]
-    stats = base.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_x", probes, accuracy).alias("_b"),
-    )
-    brackets = stats.select(*group, "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_q"), F.lit(qs[name]).alias("_p"), F.col("_b")[2 * i].alias("_lo"),
-                 F.col("_b")[2 * i + 1].alias("_hi")) for i, name in enumerate(names)])).alias("_k")).select(
-        *group, "_n", "_k.*")
-    j = base.join(F.broadcast(brackets), on=group) if whole_table else base.join(brackets, on=group)
-    whole = F.col("_n") <= F.lit(small)
-    below = j.groupBy(*group, "_q").agg(F.count_if(~whole & (F.col("_x") < F.col("_lo"))).alias("_below"))
-    inside = j.filter(whole | ((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))))
-    w = Window.partitionBy(*group, "_q").orderBy("_x")
-    ranked = inside.withColumn("_r", F.row_number().over(w)).join(below, on=[*group, "_q"])
-    idx = F.col("_below") + F.col("_r") - 1
-    pos = F.col("_p") * (F.col("_n") - 1)
-    picked = ranked.groupBy(*group, "_q").agg(
-        F.max(F.when(idx == F.floor(pos), F.col("_x"))).alias("_a"),
-        F.max(F.when(idx == F.ceil(pos), F.col("_x"))).alias("_bv"),
-        F.max(pos - F.floor(pos)).alias("_t"),
-    )
-    a, b, t = F.col("_a"), F.col("_bv"), F.col("_t")
-    value_col = F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
-    long = picked.select(*group, "_q", value_col.alias("_v"))
-    out = long.groupBy(*group).pivot("_q", list(range(len(names)))).agg(F.first("_v")).select(
-        *group, *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
-    return out.drop("_all") if whole_table else out
+
+def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, float]) -> DataFrame:
+    """One row per group with a column per named quantile of ``value``.
+
+    Null values are ignored; groups with a null key or without values have no row.
+    """
+    shared_dir(df.sparkSession)
+    keys = group or ["_all"]
+    rows = df if group else df.withColumn("_all", F.lit(0))
+    counts = (rows.select(*keys, F.col(value).cast("double").alias("_x")).dropna(subset=keys)
+              .where(F.col("_x").isNotNull()).groupBy(*keys, "_x").agg(F.count("*").alias("_n"))
+              .repartitionByRange(*keys, "_x").withColumn("_range", F.spark_partition_id()).checkpoint())
+
+    ranges = Window.partitionBy(*keys).orderBy("_range")
+    starts = counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size")).select(
+        *keys, "_range", (F.sum("_size").over(ranges) - F.col("_size")).alias("_start"),
+        F.sum("_size").over(Window.partitionBy(*keys)).alias("_total"))
+    running = F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("_x"))
+    ranked = counts.withColumn("_end", running).join(starts, [*keys, "_range"]).withColumn("_end", F.col("_start") + F.col("_end"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") > rank) & (F.col("_end") - F.col("_n") <= rank), F.col("_x")))
+
+    picked = []
+    for i, q in enumerate(qs.values()):
+        pos = F.lit(q) * (F.col("_total") - 1)
+        picked += [at(F.floor(pos)).alias(f"_a{i}"), at(F.ceil(pos)).alias(f"_b{i}"), F.max(pos - F.floor(pos)).alias(f"_t{i}")]
+
+    def between(i: int) -> Column:
+        a, b, t = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_t{i}")
+        return F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
+
+    return ranked.groupBy(*keys).agg(*picked).select(*group, *[between(i).alias(name) for i, name in enumerate(qs)])

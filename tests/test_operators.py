@@ -282,11 +282,11 @@ def test_exact_quantiles_whole_table_match_numpy(spark):
     import numpy as np
     from kpiwatch.operators.quantiles import exact_quantiles
     rng = random.Random(7)
-    # Repeated values and nulls, more rows than the sketch ranks whole at this accuracy.
+    # Repeated values and nulls.
     vals = [float(rng.randint(0, 500)) for _ in range(3000)] + [None] * 20
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     qs = {"p1": 0.01, "q1": 0.25, "med": 0.5, "p99": 0.99}
-    got = exact_quantiles(df, [], "x", qs, accuracy=100).collect()[0].asDict()
+    got = exact_quantiles(df, [], "x", qs).collect()[0].asDict()
     arr = np.array([v for v in vals if v is not None])
     assert set(got) == set(qs)
     for name, q in qs.items():
@@ -318,3 +318,20 @@ def test_validation_sees_a_missing_column(spark, data_root, tmp_path):
     report = {r.rule: r.n_violations for r in quality.validate_kpi_readings(spark, str(tmp_path)).collect()}
     assert report["required_columns"] == 1
     assert "range:latency_ms" not in report and "range:rsrp_avg" in report
+
+
+def test_exact_quantiles_with_half_the_values_tied(spark):
+    """Groups of one, a few and many rows; in each, every second value is the same."""
+    import numpy as np
+
+    from kpiwatch.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    groups = {(k, n): [-999.0 if i % 2 else float(v) for i, v in enumerate(rng.normal(0, 40, n))]
+              for k, n in (("a", 1), ("a", 2), ("b", 7), ("b", 5000), ("c", 60000))}
+    rows = [(k, n, v) for (k, n), values in groups.items() for v in values] + [("d", 0, None), (None, 1, 2.0)]
+    qs = {"low": 0.01, "middle": 0.5, "high": 0.99, "top": 1.0}
+    got = {(r.k, r.n): r for r in exact_quantiles(spark.createDataFrame(rows, "k string, n int, x double"), ["k", "n"], "x", qs).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        assert [got[key][name] for name in qs] == [np.quantile(values, q) for q in qs.values()]
