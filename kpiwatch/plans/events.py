@@ -80,7 +80,7 @@ def stream_kpi_events_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The readings table the stream builds: first delivery of each (site, time), restart-safe."""
     run = new_run_dir(spark, "first-deliveries")
     paths = S.stream_first_deliveries(spark, _source(spark, base_dir), run)
-    return spark.read.parquet(paths["readings"]).select(
+    return S.first_deliveries(spark, paths["readings"]).select(
         "site_id", "timestamp", *KPIS, "published_at", "kafka_partition", "kafka_offset", "received_at")
 
 

@@ -81,26 +81,25 @@ def _first_per_key(decoded: DataFrame) -> DataFrame:
 
 def stream_first_deliveries(spark: SparkSession, source: str, out_dir: str,
                             max_files_per_trigger: int | None = None) -> dict[str, str]:
-    """Decode the topic, keep the first delivery of each reading and append it to a table.
+    """Decode the topic and append each reading's first delivery to a table; read it with ``first_deliveries``.
 
-    Undecodable messages go to a quarantine table. Each micro-batch writes into its own
-    ``batch=<id>`` folder with overwrite, and readings already present in earlier
-    batches are dropped by an anti-join, so replays neither lose nor repeat rows.
+    A reading is appended again only if a later batch holds an earlier delivery of it. Undecodable
+    messages go to a quarantine table. Each micro-batch overwrites its own ``batch=<id>`` folder,
+    so replays neither lose nor repeat rows.
     """
     table = os.path.join(out_dir, "readings")
     quarantine = os.path.join(out_dir, "quarantine")
     checkpoint = os.path.join(out_dir, "_checkpoint")
+    # An empty batch, so that the first one finds a table to compare with.
+    decode_events(spark.createDataFrame([], KPI_EVENTS)).write.mode("overwrite").parquet(os.path.join(table, "batch=-1"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_events(batch)
-        fresh = _first_per_key(decoded)
-        try:
-            seen = spark.read.parquet(table).filter(F.col("batch") != batch_id).select("site_id", "timestamp")
-            fresh = fresh.join(seen, on=["site_id", "timestamp"], how="left_anti")
-        except Exception as exc:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        fresh.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
+        fresh = _first_per_key(decode_events(batch)).alias("fresh")
+        seen = spark.read.parquet(table).where(F.col("batch") != batch_id).alias("seen")
+        earlier = F.struct(*[f"seen.{c}" for c in ARRIVAL]) < F.struct(*[f"fresh.{c}" for c in ARRIVAL])
+        same = [F.col(f"seen.{c}") == F.col(f"fresh.{c}") for c in ("site_id", "timestamp")]
+        first = fresh.join(seen, same[0] & same[1] & earlier, "left_anti")
+        first.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
         decoding_errors(batch).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
 
     q = (event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
@@ -109,6 +108,11 @@ def stream_first_deliveries(spark: SparkSession, source: str, out_dir: str,
     return {"readings": table, "quarantine": quarantine}
 
 
+def first_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """One row for each reading in a table of ``stream_first_deliveries``: its first delivery in arrival order."""
+    return _first_per_key(spark.read.parquet(table).drop("batch"))
+
+
 # --- per-site buffers ----------------------------------------------------------------------
 
 BUFFER_OUTPUT = T.StructType(

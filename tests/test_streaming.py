@@ -121,6 +121,18 @@ def test_first_deliveries_after_restart(spark, tmp_path):
     assert_same(got, duck(base), events.FIRST_DELIVERIES_SQL)
 
 
+def test_first_deliveries_of_batches_out_of_order(spark, tmp_path):
+    """The newest messages come first, so that later batches hold the first delivery of readings seen before."""
+    base = data_dir("sf0.01")
+    staging, src = tmp_path / "staging", tmp_path / "topic"
+    staging.mkdir()
+    src.mkdir()
+    for path in reversed(split_topic(base, str(staging), 3)):
+        os.link(path, src / os.path.basename(path))
+        tables = S.stream_first_deliveries(spark, str(src), str(tmp_path / "run"))
+    assert_same(S.first_deliveries(spark, tables["readings"]), duck(base), events.FIRST_DELIVERIES_SQL)
+
+
 def test_cooldown_places_alerts_of_any_lateness(spark, tmp_path):
     # Made-up alerts of one site: those at hours 0 and 30 arrive after those at hours 50 and 160.
     start = dt.datetime(2025, 6, 2)
