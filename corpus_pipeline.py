@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.llm import byte_bpe, decontamination, personal_data, simhash, toxicity
-from kpiwatch.llm.common import text_session, text_table, written
+from kpiwatch.llm.common import text_session, text_table
+from kpiwatch.sources.tables import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

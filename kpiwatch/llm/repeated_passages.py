@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.common import broadcast_if_small, slices, text_table, written
+from kpiwatch.llm.common import broadcast_if_small, slices, text_table
 from kpiwatch.llm.suffix_array import suffix_array
+from kpiwatch.sources.tables import written
 
 LENGTH = 200
 #: Bytes of text whose positions are hashed at once; the arrays then fit the processor's cache.

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.common import text_table, written
+from kpiwatch.llm.common import text_table
 from kpiwatch.llm.vectors import blocks, finite_vectors, matrix, reduced
+from kpiwatch.sources.tables import written
 
 #: Components are multiplied by this and rounded down.
 SCALE = 256

@@ -18,6 +18,7 @@ from kpiwatch.operators.scoring import ensemble, forest_batch_score, forest_onli
 from kpiwatch.operators.sequence import with_streak
 from kpiwatch.plans import quality
 from kpiwatch.sources.events import decode_events
+from kpiwatch.sources.tables import written
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -335,3 +336,15 @@ def test_exact_quantiles_with_half_the_values_tied(spark):
     assert set(got) == set(groups)
     for key, values in groups.items():
         assert [got[key][name] for name in qs] == [np.quantile(values, q) for q in qs.values()]
+
+
+def test_written_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 100, 1, 4).mapInPandas(count, "id long")
+    assert written(rows, "counted").count() == 100 and computed.value == 100
