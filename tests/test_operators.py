@@ -18,6 +18,7 @@ from kpiwatch.operators.scoring import ensemble, forest_batch_score, forest_onli
 from kpiwatch.operators.sequence import with_streak
 from kpiwatch.plans import quality
 from kpiwatch.sources.events import decode_events
+from kpiwatch.sources.schemas import KPI_READINGS
 from kpiwatch.sources.tables import written
 
 T0 = dt.datetime(2024, 1, 1)
@@ -348,3 +349,9 @@ def test_written_rows_are_computed_once(spark):
 
     rows = spark.range(0, 100, 1, 4).mapInPandas(count, "id long")
     assert written(rows, "counted").count() == 100 and computed.value == 100
+
+
+def test_deliveries_are_sent_once(spark):
+    raw = spark.createDataFrame([], KPI_READINGS)
+    plan = clean_readings(raw)._jdf.queryExecution().analyzed().toString()
+    assert "RepartitionByExpression [site_id" in plan
