@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from kpiwatch.config import KEY
 from kpiwatch.operators.quality import clean_readings, quarantined_readings
 from kpiwatch.sources.schemas import KPI_READINGS
-from kpiwatch.sources.tables import shared_dir
+from kpiwatch.sources.tables import written
 
 PARTITIONS = [T.StructField("load_date", T.DateType()), T.StructField("reading_date", T.DateType())]
 SCHEMAS = {
@@ -63,14 +63,14 @@ def load_days(readings: DataFrame, days: list[dt.date], folder: str) -> None:
     tables as one call for each, in one pass. Loading a day again changes nothing.
     """
     spark = readings.sparkSession
-    shared_dir(spark)
     first = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
     arrived = readings.where(F.col("ingested_at") >= F.lit(first)).withColumn("load_date", F.to_date("ingested_at"))
-    arrived = arrived.where(F.col("load_date").isin(days)).withColumn("reading_date", F.to_date("timestamp")).checkpoint()
+    arrived = arrived.where(F.col("load_date").isin(days)).withColumn("reading_date", F.to_date("timestamp"))
+    arrived = written(arrived, "arrived")
     dates = [r.reading_date for r in arrived.select("reading_date").distinct().collect()]
     known = [_table(spark, folder, name).where((F.col("load_date") < F.lit(min(days))) & F.col("reading_date").isin(dates)).select(*KEY)
              for name in ("clean", "quarantine")]
-    fresh = arrived.drop("load_date", "reading_date").join(known[0].unionAll(known[1]), KEY, "left_anti").checkpoint()
+    fresh = written(arrived.drop("load_date", "reading_date").join(known[0].unionAll(known[1]), KEY, "left_anti"), "fresh")
     # The earliest delivery decides a reading, and its day is the load that the reading belongs to.
     decided = {"clean": clean_readings(fresh), "quarantine": quarantined_readings(fresh).withColumn("reading_date", F.to_date("timestamp"))}
     for name, rows in decided.items():
