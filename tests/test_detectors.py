@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kpiwatch.detectors import fitted_forest, seasonal
+from kpiwatch.detectors import fitted_forest, iforest, seasonal
 from kpiwatch.operators.features import FOREST_ROLLING_FEATURES
 from kpiwatch.plans import features, models
 from oracle import assert_same, data_dir, duck
@@ -34,6 +34,17 @@ def test_rolling_forest(spark, tmp_path):
     assert scored.where(F.abs(loaded.decision() - F.col("raw")) > 1e-12).count() == 0
 
 
+def test_one_walk_gives_the_path_lengths_of_all_smaller_forests():
+    # Tree 0 splits twice, tree 1 once; leaves hold 1, 2, 5 and 3, 4 points.
+    nodes = [(0, 0, 0, 1.0, 1, 2, 8, 0), (0, 1, -1, 0.0, -1, -1, 1, 1), (0, 2, 1, 5.0, 3, 4, 7, 1), (0, 3, -1, 0.0, -1, -1, 2, 2),
+             (0, 4, -1, 0.0, -1, -1, 5, 2), (1, 0, 0, 2.0, 1, 2, 7, 0), (1, 1, -1, 0.0, -1, -1, 3, 1), (1, 2, -1, 0.0, -1, -1, 4, 1)]
+    forest = iforest.ForestModel.from_nodes(nodes, 8, ["a", "b"])
+    first = np.array([1, 2, 2, 2]) + iforest.average_path(np.array([1, 2, 5, 5]))
+    second = 1 + iforest.average_path(np.array([3, 3, 3, 4]))
+    lengths = forest.path_lengths(np.array([[0.5, 9.0], [1.0, 4.9], [1.5, 5.0], [2.0, 7.0]]), [1, 2])
+    assert lengths == pytest.approx(np.column_stack([first, (first + second) / 2]))
+
+
 def test_saved_models(spark):
     base = data_dir("sf0.001")
     (row,) = models.model_tables(spark, base).collect()
