@@ -45,6 +45,15 @@ def test_one_walk_gives_the_path_lengths_of_all_smaller_forests():
     assert lengths == pytest.approx(np.column_stack([first, (first + second) / 2]))
 
 
+def test_trend_is_fitted_from_sums_over_the_end_of_the_series():
+    rng = np.random.default_rng(3)
+    t, points = np.sort(rng.random(200)), np.array([0.2, 0.5, 0.7])
+    weight, y, penalty = rng.random(200) + 0.5, rng.normal(size=200), np.array([0, 0, 0.1, 0.2, 0.3])
+    x = np.column_stack([np.ones_like(t), t, np.maximum(t[:, None] - points, 0)])
+    expected = np.linalg.solve((x.T * weight) @ x + np.diag(penalty), (x.T * weight) @ y)
+    assert seasonal._fit_trend(t, points, np.searchsorted(t, points, side="right"), weight, y, penalty) == pytest.approx(expected)
+
+
 def test_saved_models(spark):
     base = data_dir("sf0.001")
     (row,) = models.model_tables(spark, base).collect()
