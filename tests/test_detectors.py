@@ -54,6 +54,11 @@ def test_trend_is_fitted_from_sums_over_the_end_of_the_series():
     assert seasonal._fit_trend(t, points, np.searchsorted(t, points, side="right"), weight, y, penalty) == pytest.approx(expected)
 
 
+def test_feature_matrix_sends_rows_while_they_are_narrow(spark):
+    plan = features.build_feature_matrix(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(h3_r8" not in plan and "anomaly_type" in plan
+
+
 def test_saved_models(spark):
     base = data_dir("sf0.001")
     (row,) = models.model_tables(spark, base).collect()
