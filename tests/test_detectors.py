@@ -118,3 +118,11 @@ def test_detector_quality(spark, tmp_path):
     assert stored.count() == 8 and {r.run for r in stored.collect()} == {"a", "b"}
     for r in stored.collect():
         assert (r.n_rows, r.n_anomalous, r.tp + r.fn, r.tp + r.fp + r.fn + r.tn) == (n, anomalous, anomalous, n) and 0 <= r.average_precision <= 1
+
+
+def test_only_the_last_round_of_the_seasonal_fit_reads_the_series(monkeypatch):
+    day, y, _ = planted(15, 2.0)
+    passes, fit_trend = [], seasonal._fit_trend
+    monkeypatch.setattr(seasonal, "_fit_trend", lambda *args: passes.append(1) or fit_trend(*args))
+    seasonal.fit_series(day, np.ones(len(day)), y, (y**2).sum())
+    assert len(passes) == 1
