@@ -126,3 +126,11 @@ def test_only_the_last_round_of_the_seasonal_fit_reads_the_series(monkeypatch):
     monkeypatch.setattr(seasonal, "_fit_trend", lambda *args: passes.append(1) or fit_trend(*args))
     seasonal.fit_series(day, np.ones(len(day)), y, (y**2).sum())
     assert len(passes) == 1
+
+
+def test_hourly_bands_keep_a_reading_in_one_row(spark):
+    rows = [("S", dt.datetime(2025, 6, day, 5), float(day), None) for day in range(1, 6)]
+    bands = seasonal.hourly_bands(spark.createDataFrame(rows, "site_id string, timestamp timestamp, a double, b double"), ["a", "b"])
+    assert bands.count() == 5
+    (band,) = bands.first().bands
+    assert (band.kpi, band.yhat) == ("a", 3.0) and band.yhat_upper == pytest.approx(3 + 2 * 2**0.5)
