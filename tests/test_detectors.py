@@ -3,11 +3,13 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kpiwatch.detectors import fitted_forest, iforest, seasonal
 from kpiwatch.operators.features import FOREST_ROLLING_FEATURES
+from kpiwatch.operators.sequence import ordered_windows
 from kpiwatch.plans import features, models
 from oracle import assert_same, data_dir, duck
 
@@ -134,3 +136,15 @@ def test_hourly_bands_keep_a_reading_in_one_row(spark):
     assert bands.count() == 5
     (band,) = bands.first().bands
     assert (band.kpi, band.yhat) == ("a", 3.0) and band.yhat_upper == pytest.approx(3 + 2 * 2**0.5)
+
+
+def test_windows_do_not_depend_on_how_rows_arrive():
+    rows = pd.DataFrame({"site_id": ["a"] * 5 + ["b"] * 4, "_bucket": [1, 1, 1, 2, 2, 2, 2, 2, 2], "x": np.arange(9.0),
+                         "_halo": [False, False, False, True, False, False, False, False, False]})
+    for size in (1, 2, 4, 9):
+        batches = [rows[i:i + size].reset_index(drop=True) for i in range(0, 9, size)]
+        parts = list(ordered_windows(iter(batches), ["x"], 3))
+        values = np.concatenate([v for _, _, v in parts])[:, :, 0]
+        assert np.concatenate([full for _, full, _ in parts]).tolist() == [False, False, True, False, False, False, True, True]
+        assert np.nan_to_num(values, nan=-1).tolist() == [
+            [-1, -1, 0], [-1, 0, 1], [0, 1, 2], [-1, 3, 4], [-1, -1, 5], [-1, 5, 6], [5, 6, 7], [6, 7, 8]]
