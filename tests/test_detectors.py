@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiwatch.detectors import fitted_forest, iforest, seasonal
-from kpiwatch.operators.features import FOREST_ROLLING_FEATURES
+from kpiwatch.operators.features import FOREST_ROLLING_FEATURES, buffer_features
 from kpiwatch.operators.sequence import ordered_windows
 from kpiwatch.plans import features, models
 from oracle import assert_same, data_dir, duck
@@ -148,3 +148,18 @@ def test_windows_do_not_depend_on_how_rows_arrive():
         assert np.concatenate([full for _, full, _ in parts]).tolist() == [False, False, True, False, False, False, True, True]
         assert np.nan_to_num(values, nan=-1).tolist() == [
             [-1, -1, 0], [-1, 0, 1], [0, 1, 2], [-1, 3, 4], [-1, -1, 5], [-1, 5, 6], [5, 6, 7], [6, 7, 8]]
+
+
+def test_buffer_features_cross_midnight(spark):
+    rows = [("S", dt.datetime(2025, 6, 1, 23, 40) + dt.timedelta(minutes=5 * i), float(i * i)) for i in range(9)]
+    out = buffer_features(spark.createDataFrame(rows, "site_id string, timestamp timestamp, x double"), ["x"], 3).orderBy("timestamp").collect()
+    assert [r.x_diff_1 for r in out] == [0, 1, 3, 5, 7, 9, 11, 13, 15]
+    assert [r.x_rmean_30 for r in out] == pytest.approx([np.mean([j * j for j in range(max(i - 2, 0), i + 1)]) for i in range(9)])
+    assert [r.x_rstd_30 for r in out] == pytest.approx([np.std([j * j for j in range(max(i - 2, 0), i + 1)]) for i in range(9)])
+
+
+def test_forest_scores_each_row_once_for_offset_and_decision(spark):
+    rows = spark.range(400).selectExpr("'S' AS site_id", "timestamp_seconds(id * 300) AS timestamp", "sin(id) AS x", "cos(id * id) AS y", "int(id % 10 = 0) AS is_anomaly")
+    forest, scored = fitted_forest.fit_and_score(rows, ["x", "y"], trees=10)
+    assert scored.count() == 400 and scored.where(F.abs(forest.decision() - F.col("raw")) > 1e-12).count() == 0
+    assert forest.model.offset == fitted_forest.fit(rows, ["x", "y"], trees=10).model.offset
