@@ -3,6 +3,7 @@
 import pytest
 
 from kpiwatch.plans import alerting, analysis, events, geo, quality, stored, towers
+from kpiwatch.sources.tables import written
 from oracle import assert_same, data_dir, duck
 
 
@@ -20,3 +21,14 @@ def test_second_run_leaves_the_same_table(spark, tmp_path, job, sql):
     base = data_dir("sf0.001")
     job(spark, base, str(tmp_path))
     assert_same(job(spark, base, str(tmp_path)), duck(base), sql, ignore=("published_at",))
+
+
+def test_written_table_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle")}
+
+    before = shuffled()
+    table = written(spark.range(1000).repartition(4, "id"), "numbers")
+    assert not shuffled() - before
+    assert table.count() == 1000
