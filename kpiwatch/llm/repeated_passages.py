@@ -170,13 +170,13 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "context", "text_hash", "start", "size", "place"])
 
     seen = written(texts.mapInArrow(find, "anchor long, context long, text_hash long, start int, size int, place int"), "anchors")
-    often = seen.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor").checkpoint()
+    often = written(seen.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "frequent-anchors")
     seen = written(seen.join(broadcast_if_small(often), "anchor"), "repeated-anchors")
     one = F.min(F.struct("text_hash", "start", "size", "place")).alias("one")
-    contexts = seen.groupBy("anchor", "context").agg(F.count("*").alias("n"), one).select("anchor", "context", "n", "one.*").checkpoint()
+    contexts = written(seen.groupBy("anchor", "context").agg(F.count("*").alias("n"), one).select("anchor", "context", "n", "one.*"), "distinct-contexts")
     several = contexts.groupBy("anchor").agg(F.count("*").alias("m"), F.min("n").alias("least")).where("m > 1 and least = 1").select("anchor", "m")
-    wanted = (contexts.join(several, "anchor").groupBy("text_hash")
-              .agg(F.collect_list(F.struct("anchor", "context", "m", "start", "size", "place")).alias("wanted")).checkpoint())
+    wanted = written(contexts.join(several, "anchor").groupBy("text_hash")
+                     .agg(F.collect_list(F.struct("anchor", "context", "m", "start", "size", "place")).alias("wanted")), "wanted-contexts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,7 +255,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     empty and shorter texts lose nothing. Repeated rows count as copies of each other. Other
     columns are ignored.
     """
-    found = repeated_ranges(docs, length).checkpoint()
+    found = written(repeated_ranges(docs, length), "repeated-ranges")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
