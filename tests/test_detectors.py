@@ -163,3 +163,14 @@ def test_forest_scores_each_row_once_for_offset_and_decision(spark):
     forest, scored = fitted_forest.fit_and_score(rows, ["x", "y"], trees=10)
     assert scored.count() == 400 and scored.where(F.abs(forest.decision() - F.col("raw")) > 1e-12).count() == 0
     assert forest.model.offset == fitted_forest.fit(rows, ["x", "y"], trees=10).model.offset
+
+
+@pytest.mark.parametrize("keys", [20_000, 3])
+def test_forest_pool_sorts_few_rows(spark, capsys, keys):
+    rows = spark.range(20_000).select((F.col("id") % keys).cast("string").alias("site_id"), F.col("id").cast("double").alias("x"))
+    pool = iforest.forest_pool(rows, ["x"], trees=5, sample_size=100, seed=1)
+    hashes = rows.select("x", F.xxhash64(F.lit(1), "site_id").alias("h")).toPandas().set_index("x")["h"]
+    assert sorted(hashes[pool.toPandas()["x"]]) == sorted(hashes)[:500]
+    if keys == 20_000:
+        pool.explain()
+        assert "Filter" in capsys.readouterr().out
