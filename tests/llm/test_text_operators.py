@@ -28,6 +28,7 @@ from kpiwatch.llm import (
 )
 from kpiwatch.llm.common import text_session
 from kpiwatch.llm.suffix_array import suffix_array
+from kpiwatch.sources.tables import shared_dir
 
 DOCS = "doc_id long, text string, tokens string, fingerprint string, spans string"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
@@ -226,6 +227,27 @@ def test_language_model_learns_word_pairs(spark):
     assert min(scores[60], scores[63]) > max(scores[61], scores[62]) + 1
 
 
+def test_language_model_keeps_no_pairs_on_disk(spark):
+    """Only the scores stay in the working folder."""
+    docs = table(spark, [words(s, 300, 5000) for s in range(40)])
+    before = set(os.listdir(shared_dir(spark)))
+    assert language_model.log_probabilities(docs, docs["doc_id"] < 30).count() == 40
+    left = {os.path.join(folder, name) for new in set(os.listdir(shared_dir(spark))) - before
+            for folder, _, names in os.walk(os.path.join(shared_dir(spark), new)) for name in names if name.endswith(".parquet")}
+    assert sum(spark.read.parquet(path).count() for path in left) == 40
+
+
+def test_language_model_counts_words_and_pairs(spark):
+    texts = [words(s, 200, 40) for s in range(20)]
+    dealt = table(spark, texts).selectExpr("doc_id", "text", "doc_id < 15 AS in_training", "cast(doc_id % 3 AS int) AS block")
+    rows = [r for turn in range(language_model.TURNS) for r in language_model.count(dealt, 3, turn).collect()]
+    tokens = [[None, *t.split(), None] for t in texts[:15]]
+    once_and_more = Counter(pair for t in tokens for pair in itertools.pairwise(t))
+    assert sorted(r.n for r in rows if r.word is not None and r.part < 3) == sorted(Counter(w for t in tokens for w in t[1:]).values())
+    assert sorted(r.n for r in rows if r.word is not None and r.part >= 3) == sorted(n for n in once_and_more.values() if n > 1)
+    assert sum(r.word is None for r in rows) == 3 * 6
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [[float(x) for x in rng.normal(0, 0.3, 8)] for _ in range(300)]
