rolling_zscore: compute each quotient once before it is clipped

Symptom: rolling_zscore spent half its CPU time on the arithmetic after its last shuffle.
Evidence: clipping names its input several times, so the generated method had 16,583 bytes, and the JVM compiles none above 8,000.
Fix: the quotient is a column of its own, which clipping refers to.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2196 -> 1324 s, shuffle 6.66 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.59 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 12328 -> 6092 s, shuffle 40.95 -> 27.30 GB, spill 1.56 -> 0.58 GB, read 12.54 -> 9.16 GB, longest task 111 -> 50 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 1936 -> 1188 s, shuffle 5.99 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.50 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -133,13 +133,16 @@ def add_zscores(df: DataFrame, cols: list[str], baseline_min=ZSCORE_BASELINE_MIN
     size = max(1, baseline_min // interval_min)
     if f"{cols[0]}__std{size}" not in df.columns:
         df = with_frame_stats(df, cols, [size])
-    out = {}
+    raw = {}
     for c in cols:
         sd = F.col(f"{c}__std{size}")
         flat = F.col(f"{c}__min{size}") == F.col(f"{c}__max{size}")
         sd = F.when(sd.isNull() | (sd == 0) | flat, F.lit(1.0)).otherwise(sd)
-        out[f"{c}_zscore"] = rint(clip((F.col(c).cast("double") - F.col(f"{c}__mean{size}")) / sd, -6.0, 6.0), 3)
-    return df.withColumns(out)
+        raw[f"{c}__z"] = (F.col(c).cast("double") - F.col(f"{c}__mean{size}")) / sd
+    # Clipping names its input several times, so the quotient is a column of its own: written out each
+    # time, it makes generated code too long for the JVM to compile.
+    df = df.withColumns(raw)
+    return df.withColumns({f"{c}_zscore": rint(clip(f"{c}__z", -6.0, 6.0), 3) for c in cols}).drop(*raw)
 
 
 def sequence_features(df: DataFrame, build, depth: int = 12, bucket_seconds: int = DAY_SECONDS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -63,6 +64,18 @@ def test_zscore_examples(spark):
     assert {r.x_zscore for r in flat.collect()} == {0.0}
 
 
+def test_zscore_code_is_short_enough_to_be_compiled(spark, capsys):
+    # The JVM interprets methods of more than 8,000 bytes, row by row.
+    kpis = spark.createDataFrame([], KPI_READINGS).select("site_id", "timestamp", *KPIS)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only after it ran
+    try:
+        FE.drop_stats(FE.add_zscores(FE.with_lags(kpis, KPIS, 11), KPIS)).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_sequence_windows_cross_buckets_like_whole_site_windows(spark):
     # Made-up series of 300 irregular readings over several days, with a large gap.
     rnd = random.Random(7)
