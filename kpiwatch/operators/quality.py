ingest_kpi_readings: compare deliveries once for both tables

Symptom: ingest_kpi_readings read and shuffled the raw readings four times: once for the clean table and three times for the quarantine table.
Evidence: on 3.8 million readings, four scans each wrote 205 MB of shuffle files, and the comparison of deliveries ran three times.
Fix: the comparison is stored, and both tables are made from it. The raw readings are read again only if some deliveries conflict, and not shuffled for that while the conflicts are few.
Effect: at 1 GB of input CPU 1230 -> 864 s, shuffle 8.74 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 4.06 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 336 -> 503 MB; at 6 GB of input CPU 6130 -> 5069 s, shuffle 52.55 -> 26.28 GB, spill 0.00 -> 0.00 GB, read 25.16 -> 29.19 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 403 -> 570 MB; with hot keys, at 1 GB of input CPU 1185 -> 747 s, shuffle 8.63 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.59 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kpiwatch.config import KEY, KPI_DEFAULTS, KPIS
 from kpiwatch.functions.numeric import nan_to_null
 from kpiwatch.operators.sequence import BUCKET, sequence
+from kpiwatch.sources.tables import written
 
 # Reading rules applied after defaults: (reason, violation test).
 def _rules() -> list[tuple[str, Column]]:
@@ -78,22 +79,33 @@ def classify_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """Accepted readings: one row per key, defaults applied, rules passed, with ``reading_date``."""
-    kept = with_defaults(classify_readings(raw).filter(~F.col("conflict")).drop("conflict"))
+def clean_readings(raw: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Accepted readings: one row per key, defaults applied, rules passed, with ``reading_date``.
+
+    ``classified`` is the stored result of :func:`classify_readings`, if the caller has it.
+    """
+    classified = classify_readings(raw) if classified is None else classified
+    kept = with_defaults(classified.filter(~F.col("conflict")).drop("conflict"))
     return kept.filter(F.size(rejection_reasons(kept)) == 0).select(
         *KEY, *KPIS, "ingested_at", F.to_date("timestamp").alias("reading_date")
     )
 
 
-def quarantined_readings(raw: DataFrame) -> DataFrame:
+def quarantined_readings(raw: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Readings the ingest rejects, with the raw KPI values and every reason that applies.
 
     Rule failures of kept deliveries come straight from the aggregation. Conflicting keys
     are rare, so their raw rows are fetched back by a join on the key and the earliest
     delivery time; adaptive execution broadcasts that side when it turns out small.
+
+    ``classified`` is the stored result of :func:`classify_readings`, if the caller has it. What is
+    rejected of it is stored in turn, so Spark knows the size of the conflicts before it joins them.
     """
-    classified = classify_readings(raw)
+    if classified is None:
+        classified = classify_readings(raw)
+    else:
+        broken = F.size(rejection_reasons(with_defaults(classified))) > 0
+        classified = written(classified.filter(F.col("conflict") | broken), "rejected")
     kept = classified.filter(~F.col("conflict")).drop("conflict")
     kept_reasons = rejection_reasons(with_defaults(kept))
     kept_bad = kept.select(*KEY, *KPIS, "ingested_at", kept_reasons.alias("reasons")).filter(F.size("reasons") > 0)

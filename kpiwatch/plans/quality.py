@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiwatch.operators.quality import (
+    classify_readings,
     clean_readings,
     quarantined_readings,
     time_order_report,
@@ -19,25 +20,28 @@ from kpiwatch.operators.quality import (
     validation_verdict,
 )
 from kpiwatch.plans.common import raw
-from kpiwatch.sources.tables import table_path, write_table
+from kpiwatch.sources.tables import Scratch, table_path, write_table
 
 
-def ingest_kpi_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_kpi_readings(spark: SparkSession, base_dir: str, classified: DataFrame | None = None) -> DataFrame:
     """Clean readings: one accepted row per (site_id, timestamp) with ``reading_date``."""
-    return clean_readings(raw(spark, base_dir, "kpi_readings"))
+    return clean_readings(raw(spark, base_dir, "kpi_readings"), classified)
 
 
-def quarantine_kpi_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+def quarantine_kpi_readings(spark: SparkSession, base_dir: str, classified: DataFrame | None = None) -> DataFrame:
     """Raw readings the ingest rejects, each with its sorted reasons."""
-    return quarantined_readings(raw(spark, base_dir, "kpi_readings"))
+    return quarantined_readings(raw(spark, base_dir, "kpi_readings"), classified)
 
 
 def run_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write accepted readings (partitioned by date) and quarantined readings, replacing earlier output."""
     accepted = os.path.join(out_dir, "kpi_readings_clean")
     rejected = os.path.join(out_dir, "kpi_readings_quarantine")
-    write_table(ingest_kpi_readings(spark, base_dir), accepted, partition_by=["reading_date"])
-    write_table(quarantine_kpi_readings(spark, base_dir), rejected)
+    with Scratch(spark, "ingest") as scratch:
+        # The deliveries are compared once, for both tables.
+        classified = scratch.written(classify_readings(raw(spark, base_dir, "kpi_readings")), "classified")
+        write_table(ingest_kpi_readings(spark, base_dir, classified), accepted, partition_by=["reading_date"])
+        write_table(quarantine_kpi_readings(spark, base_dir, classified), rejected)
     return {"accepted": accepted, "quarantine": rejected}
 
 

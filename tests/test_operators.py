@@ -13,6 +13,8 @@ from kpiwatch.functions.tiers import TierRules
 from kpiwatch.operators import alerts as A
 from kpiwatch.operators import evaluation as EV
 from kpiwatch.operators import features as FE
+from kpiwatch.operators import incremental
+from kpiwatch.operators import quality as quality_operators
 from kpiwatch.operators import reports as RP
 from kpiwatch.operators.quality import classify_readings, clean_readings, quarantined_readings
 from kpiwatch.operators.scoring import ensemble, forest_batch_score, forest_online_score
@@ -230,6 +232,42 @@ def test_ingest_rules_on_dirty_rows(spark):
     assert classify_readings(raw).filter("conflict").count() == 1
 
 
+def odd_deliveries(spark):
+    """Made-up readings with conflicts, repeats, broken rules, and missing sites and times."""
+    rows = [
+        raw_reading("A", 0, 1, rsrq_avg=-10.0), raw_reading("A", 0, 1, rsrq_avg=-10.0), raw_reading("A", 0, 9, rsrq_avg=-30.0),
+        raw_reading("B", 5, 2, throughput_mbps=-1.0), raw_reading("B", 5, 3, throughput_mbps=1.0),
+        *[raw_reading("C", 5, 3, rsrq_avg=x, latency_ms=x) for x in (-9.0, -8.0, -7.0, -7.0)],
+        *[raw_reading(None, 5, 3, rsrq_avg=x) for x in (-9.0, -8.0)], raw_reading(None, 9, 3, sinr_avg=float("nan")),
+        ("D", None, *raw_reading("D", 0, 3, rsrq_avg=-5.0)[2:]), ("E", *raw_reading("E", 0, 0)[1:-1], None),
+    ]
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+@pytest.mark.parametrize("job", ["ingest"])
+def test_both_tables_come_from_one_comparison_of_deliveries(spark, tmp_path, monkeypatch, job):
+    raw, compared = odd_deliveries(spark), []
+
+    def counted(rows):
+        compared.append(rows)
+        return classify_readings(rows)
+
+    if job == "loads":
+        raw = raw.where("ingested_at IS NOT NULL")
+    want = [sorted(map(repr, rows.collect())) for rows in (clean_readings(raw), quarantined_readings(raw))]
+    for module in (quality, quality_operators, incremental):
+        monkeypatch.setattr(module, "classify_readings", counted, raising=False)
+    if job == "ingest":
+        raw.write.parquet(str(tmp_path / "kpi_readings.parquet"))
+        tables = [spark.read.parquet(path) for path in quality.run_ingest(spark, str(tmp_path), str(tmp_path / "out")).values()]
+    else:
+        incremental.load_new_days(raw, str(tmp_path))
+        tables = [incremental.stored(spark, str(tmp_path), name).drop("load_date") for name in ("clean", "quarantine")]
+        tables[1] = tables[1].drop("reading_date")
+    assert [sorted(map(repr, rows.collect())) for rows in tables] == want
+    assert len(compared) == 1
+
+
 def test_decode_odd_payloads(spark, capsys):
     # Made-up topic messages: good, text number, missing site, bad time, truncated JSON, values that
     # are no finite number, and text that isn't one JSON object.
