@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiwatch.config import KEY
-from kpiwatch.operators.quality import clean_readings, quarantined_readings
+from kpiwatch.operators.quality import classify_readings, clean_readings, quarantined_readings
 from kpiwatch.sources.schemas import KPI_READINGS
 from kpiwatch.sources.tables import written
 
@@ -70,9 +70,12 @@ def load_days(readings: DataFrame, days: list[dt.date], folder: str) -> None:
     dates = [r.reading_date for r in arrived.select("reading_date").distinct().collect()]
     known = [_table(spark, folder, name).where((F.col("load_date") < F.lit(min(days))) & F.col("reading_date").isin(dates)).select(*KEY)
              for name in ("clean", "quarantine")]
-    fresh = written(arrived.drop("load_date", "reading_date").join(known[0].unionAll(known[1]), KEY, "left_anti"), "fresh")
+    fresh = arrived.drop("load_date", "reading_date").join(known[0].unionAll(known[1]), KEY, "left_anti")
+    # Both tables come from one comparison of the deliveries. It names only fresh keys, so their rows are found in ``arrived``.
+    classified = written(classify_readings(fresh), "classified")
     # The earliest delivery decides a reading, and its day is the load that the reading belongs to.
-    decided = {"clean": clean_readings(fresh), "quarantine": quarantined_readings(fresh).withColumn("reading_date", F.to_date("timestamp"))}
+    decided = {"clean": clean_readings(arrived, classified),
+               "quarantine": quarantined_readings(arrived, classified).withColumn("reading_date", F.to_date("timestamp"))}
     for name, rows in decided.items():
         _write(rows.withColumn("load_date", F.to_date("ingested_at")), folder, name)
 

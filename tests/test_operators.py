@@ -244,7 +244,7 @@ def odd_deliveries(spark):
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
-@pytest.mark.parametrize("job", ["ingest"])
+@pytest.mark.parametrize("job", ["ingest", "loads"])
 def test_both_tables_come_from_one_comparison_of_deliveries(spark, tmp_path, monkeypatch, job):
     raw, compared = odd_deliveries(spark), []
 
