rolling_zscore: send only the rows at the edges of days through the last shuffle

Symptom: rolling_zscore shuffled 656 MB for 71 MB of readings.
Evidence: all clean readings were shuffled into site and day, stored, and then shuffled the same way again, to join the few rows whose last hour began the day before.
Fix: rows are scored where they are first put into days. Only the first and last rows of each day are shuffled again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2196 -> 1324 s, shuffle 6.66 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.59 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 12328 -> 6092 s, shuffle 40.95 -> 27.30 GB, spill 1.56 -> 0.58 GB, read 12.54 -> 9.16 GB, longest task 111 -> 50 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 1936 -> 1188 s, shuffle 5.99 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.50 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -10,7 +10,8 @@ however many features are asked for, and no site is ever processed by one task a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from kpiwatch.config import INTERVAL_MIN, KPIS
 from kpiwatch.functions.numeric import clip, rint
 from kpiwatch.operators.sequence import (
-    DAY_SECONDS, HALO, drop_helpers, history_window, in_order, ordered_windows, sequence, with_history,
+    BUCKET, COUNT, DAY_SECONDS, HALO, LOCAL, drop_helpers, history_window, in_order, ordered_windows, sequence, with_history,
 )
 from kpiwatch.operators.totals import with_totals
 
@@ -36,20 +37,20 @@ def lag_name(c: str, k: int) -> str:
 
 
 def with_lags(df: DataFrame, cols: list[str], depth: int, bucket_seconds: int = DAY_SECONDS,
-              only: list[int] | None = None) -> DataFrame:
+              only: list[int] | None = None, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``{c}__lag{k}`` for k = 1..depth (or the lags in ``only``): the value k readings earlier.
 
     Lags are offset window functions computed per (site, day) bucket with a ``depth``-row
     halo, so they equal whole-site lags. Rolling statistics are then plain arithmetic
     over these columns, inside generated code, instead of sliding-frame aggregates that
-    re-aggregate the frame for every row.
+    re-aggregate the frame for every row. ``finish`` is for :func:`sequence_features`.
     """
     ks = sorted(only) if only else list(range(1, depth + 1))
 
     def build(w: Window) -> dict:
         return {lag_name(c, k): F.lag(F.col(c).cast("double"), k).over(w) for c in cols for k in ks}
 
-    return sequence_features(df, build, depth=depth, bucket_seconds=bucket_seconds)
+    return sequence_features(df, build, depth=depth, bucket_seconds=bucket_seconds, finish=finish)
 
 
 def drop_lags(df: DataFrame) -> DataFrame:
@@ -145,17 +146,35 @@ def add_zscores(df: DataFrame, cols: list[str], baseline_min=ZSCORE_BASELINE_MIN
     return df.withColumns({f"{c}_zscore": rint(clip(f"{c}__z", -6.0, 6.0), 3) for c in cols}).drop(*raw)
 
 
-def sequence_features(df: DataFrame, build, depth: int = 12, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def sequence_features(df: DataFrame, build, depth: int = 12, bucket_seconds: int = DAY_SECONDS,
+                      finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Evaluate per-site window expressions built by ``build(window)`` over a bucketed halo.
 
     ``build`` receives the window specification (ordered by timestamp within a site's
     bucket) and returns a dict of new columns; those whose frames look at most ``depth``
     rows back are exact.
+
+    ``finish`` computes the wanted columns of each row from these and drops what else it doesn't need,
+    but neither site nor time. It spares a shuffle of all rows: they are finished where they are put into
+    buckets, and only the first ``depth`` rows of each, whose frames begin in earlier buckets, once more.
     """
-    seq = sequence(df, ["site_id"], ["timestamp"], bucket_seconds)
-    rows = with_history(seq, depth)
-    exprs = build(history_window(seq))
-    return drop_helpers(rows.withColumns(exprs).filter(~F.col(HALO)))
+    if finish is None:
+        seq = sequence(df, ["site_id"], ["timestamp"], bucket_seconds)
+        rows = with_history(seq, depth)
+        return drop_helpers(rows.withColumns(build(history_window(seq))).filter(~F.col(HALO)))
+
+    window = Window.partitionBy("site_id", BUCKET).orderBy("timestamp")
+    begins = F.col(LOCAL) <= F.lit(depth)
+    ends = F.col(COUNT) - F.col(LOCAL) < F.lit(depth)
+
+    def in_bucket(rows: DataFrame) -> DataFrame:
+        # Only rows near the edges of a bucket are read again, so only they keep their input.
+        return finish(rows.withColumns(build(window)).withColumn("_given", F.when(begins | ends, F.struct(*df.columns))))
+
+    seq = sequence(df, ["site_id"], ["timestamp"], bucket_seconds, prepare=in_bucket)
+    edges = replace(seq, rows=seq.rows.filter(F.col("_given").isNotNull()).select("_given.*", BUCKET, LOCAL, COUNT))
+    again = finish(with_history(edges, depth).withColumns(build(window))).filter(~F.col(HALO) & begins)
+    return drop_helpers(seq.rows.filter(~begins).drop("_given")).unionByName(drop_helpers(again))
 
 
 def buffer_features(r: DataFrame, cols: list[str] = KPIS, length: int = 12) -> DataFrame:

@@ -21,7 +21,7 @@ buckets, not with the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,13 +56,14 @@ class Sequenced:
 
 
 def sequence(df: DataFrame, keys: list[str], order: list[str], bucket_seconds: int = DAY_SECONDS,
-             materialize: bool = True) -> Sequenced:
+             materialize: bool = True, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Sequenced:
     """Tag rows with a time bucket of the first order column and their place in it.
 
     ``order`` must start with a timestamp column; the remaining columns break ties and
     must make the order total within a key for results to be deterministic. With
     ``materialize`` the tagged rows are written to the shared folder first, so the branches
-    built on them read one table.
+    built on them read one table. ``prepare`` adds columns to the tagged rows before that, while
+    each bucket is in one task.
     """
     order_cols = [F.col(c) for c in order]
     tagged = df.withColumn(BUCKET, time_bucket(F.col(order[0]), bucket_seconds))
@@ -70,6 +71,8 @@ def sequence(df: DataFrame, keys: list[str], order: list[str], bucket_seconds: i
     rows = tagged.withColumn(LOCAL, F.row_number().over(wb.orderBy(*order_cols))).withColumn(
         COUNT, F.count(F.lit(1)).over(wb)
     )
+    if prepare is not None:
+        rows = prepare(rows)
     if materialize:
         # The rows feed several branches (bucket table, halo tails, main rows); without a
         # cut each branch would scan and shuffle the input again.

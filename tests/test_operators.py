@@ -20,6 +20,7 @@ from kpiwatch.operators.quality import classify_readings, clean_readings, quaran
 from kpiwatch.operators.scoring import ensemble, forest_batch_score, forest_online_score
 from kpiwatch.operators.sequence import with_streak
 from kpiwatch.plans import quality
+from kpiwatch.plans.features import rolling_zscore
 from kpiwatch.sources.events import decode_events
 from kpiwatch.sources.schemas import KPI_READINGS
 from kpiwatch.sources.tables import written
@@ -232,6 +233,31 @@ def test_ingest_rules_on_dirty_rows(spark):
     assert classify_readings(raw).filter("conflict").count() == 1
 
 
+def test_rows_finished_in_their_bucket_equal_whole_site_windows(spark):
+    # Made-up series with gaps, equal values, missing values, and readings without a site or a time.
+    rnd = random.Random(11)
+    rows, t = [(None, ts(i * 5), float(i)) for i in range(30)] + [("S1", None, 3.0)], 0.0
+    for i in range(300):
+        t += rnd.choice([5, 5, 5, 5, 60, 2000])
+        rows.append(("S1" if i % 3 else "S2", ts(t), rnd.choice([None, 1.0, rnd.uniform(-5, 5)])))
+    df = spark.createDataFrame(rows, "site_id string, timestamp timestamp, x double")
+    at_once = FE.with_lags(df, ["x"], 11, 3600, finish=lambda r: FE.drop_stats(FE.add_zscores(r, ["x"])))
+    later = FE.drop_stats(FE.add_zscores(FE.with_lags(df, ["x"], 11, 3600), ["x"]))
+    assert at_once.columns == later.columns
+    assert sorted(map(repr, at_once.collect())) == sorted(map(repr, later.collect()))
+
+
+def test_zscores_shuffle_only_the_edges_of_days_again(spark, tmp_path):
+    # Made-up readings: one site, ten days.
+    rows = [raw_reading("S1", i * 5, i * 5, rsrq_avg=-10.0 - i % 7) for i in range(2880)]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(str(tmp_path / "kpi_readings.parquet"))
+    out = rolling_zscore(spark, str(tmp_path))
+    assert out.count() == 2880
+    plan = out._jdf.queryExecution().optimizedPlan()
+    whole, again = (plan.children().apply(i).toString() for i in (0, 1))
+    assert plan.nodeName() == "Union" and "Window" not in whole and "Window" in again
+
+
 def odd_deliveries(spark):
     """Made-up readings with conflicts, repeats, broken rules, and missing sites and times."""
     rows = [
